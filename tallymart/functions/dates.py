@@ -151,3 +151,13 @@ def calendar_attributes(d: Column) -> list[Column]:
         semester(d).cast("int").alias("semester_of_year"),
         F.year(d).alias("year"),
     ]
+
+
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 of a wall-clock timestamp.
+
+    The value is read as timestamp_ntz, so differences do not depend on the
+    session time zone or its daylight-saving shifts.
+    """
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
+                            ts.cast("timestamp_ntz"))

@@ -6,11 +6,14 @@ within each partition; each row's position inside its partition comes from
 ``monotonically_increasing_id`` (partition index in the high bits, position
 in the low 33 bits), and per-partition row counts, one small row per
 partition, give each partition's offset.  Only that count table, bounded by
-the number of partitions, is broadcast.
+the number of partitions, is broadcast.  The numbered rows are persisted
+(memory and disk); callers that rebuild often may unpersist the result's
+source with ``spark.catalog.clearCache()``.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,11 +30,15 @@ def sequence_numbers(df: DataFrame, order: list[Column], name: str,
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = df.columns
+    # Persisted so that the counts and the numbers read the very same
+    # partitions: two evaluations of a range exchange may sample different
+    # bounds.  Lost cached blocks are recomputed through the same exchange.
     ranged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -26,6 +26,7 @@ from tallymart.operators.series import (
     CONFLICT,
     FEED,
     SeriesSet,
+    distinct_rows,
     explode_days,
     fail_on_conflicts,
     series_of,
@@ -48,15 +49,21 @@ def relabel_key(config: MartConfig) -> F.Column:
 
 
 def clean_series(feeds: dict[str, WideFeed], config: MartConfig = DEFAULT, *,
-                 repair: bool = True, check: bool = True) -> SeriesSet:
+                 repair: bool = True, check: bool = True, lenient: bool = False) -> SeriesSet:
     """Steps 1-2: unique, relabelled and repaired place rows of every feed.
 
     With ``check`` the plan fails lazily on a place with two different rows;
     without it the ``_conflict`` column is kept for the caller to inspect.
+    ``lenient`` only removes exact repeats and keeps every distinct row, for
+    reports that count rule breaches instead of failing on them.
     """
-    s = unique_locations(series_of(feeds), relabel_key(config))
-    if check:
-        s = fail_on_conflicts(s)
+    if lenient:
+        s = distinct_rows(series_of(feeds))
+        s = s.with_df(s.df.withColumn(PROVINCE, relabel_key(config)))
+    else:
+        s = unique_locations(series_of(feeds), relabel_key(config))
+        if check:
+            s = fail_on_conflicts(s)
     if repair and config.repair_rules and config.repair_feed in feeds and config.donor_feed in feeds:
         donors = resolve_donors(feeds[config.donor_feed].df, config.repair_rules)
         applies = F.col(FEED) == F.lit(config.repair_feed)

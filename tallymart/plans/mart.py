@@ -221,15 +221,20 @@ def mart_frames(feeds: dict[str, WideFeed], config: MartConfig = DEFAULT, *, rep
     return Mart(landing_rows(s, config), region, dates, fact, config)
 
 
+LANDING_TABLES = tuple(landing_table_name(f) for f in DEFAULT.feeds)
+ALL_TABLES = (*LANDING_TABLES, REGION_TABLE, DATE_TABLE, FACT_TABLE)
+
+
 def build_mart(feeds: dict[str, WideFeed], store: TableStore, config: MartConfig = DEFAULT, *,
-               repair: bool = True, on_conflict: str = "error", view_name: str | None = VIEW_NAME) -> Mart:
+               repair: bool = True, on_conflict: str = "error", view_name: str | None = VIEW_NAME,
+               tables: tuple[str, ...] = ALL_TABLES) -> Mart:
     """Full, repeatable rebuild of the landing, dimension and fact tables.
 
-    Every rule is checked before anything is published: two different rows
-    for one place, conflicting repair donors, empty feeds, bad or fanned-out
-    region names, NULL measures and missing keys.  On success all tables
-    are published in one commit and the star view is registered as a
-    temporary view.
+    Every rule the chosen ``tables`` depend on is checked before anything
+    is published: two different rows for one place, conflicting repair
+    donors, empty feeds, bad or fanned-out region names, NULL measures and
+    missing keys.  On success the tables are published in one commit and
+    the star view is registered as a temporary view.
     """
     spark = store.spark
     work = checkpoint_root(spark, fallback=f"{store.root}/_work")
@@ -245,42 +250,52 @@ def build_mart(feeds: dict[str, WideFeed], store: TableStore, config: MartConfig
     if bounds["min_date"] is None:
         raise MartValidationError("the feeds hold no dated rows; nothing to build")
 
-    region = materialize(region_dimension(s, config), "region", work)
-    rb = region_breaches(region, config).first()
-    if rb["null_name"] or rb["long_name"]:
-        raise MartValidationError(f"region names NULL: {rb['null_name']}, too long: {rb['long_name']}")
-    if on_conflict == "error" and rb["fanout"]:
-        raise MartValidationError(f"{rb['fanout']} places have several coordinate pairs")
-
     version = new_version()
     staged: dict[str, str] = {}
-    staged[FACT_TABLE] = store.stage(
-        FACT_TABLE, fact_table(daily_measures(s, config), region, config), version, sort_within=["sk_date"]
-    )
-    fb = fact_breaches(spark.read.parquet(staged[FACT_TABLE]), config).first()
-    if fb["null_measure"] or fb["missing_key"]:
-        raise MartValidationError(
-            f"fact rows with NULL measures: {fb['null_measure']}, with missing keys: {fb['missing_key']}"
-        )
+    if REGION_TABLE in tables or FACT_TABLE in tables:
+        region = materialize(region_dimension(s, config), "region", work)
+        rb = region_breaches(region, config).first()
+        if rb["null_name"] or rb["long_name"]:
+            raise MartValidationError(f"region names NULL: {rb['null_name']}, too long: {rb['long_name']}")
+        if on_conflict == "error" and rb["fanout"]:
+            raise MartValidationError(f"{rb['fanout']} places have several coordinate pairs")
+        if FACT_TABLE in tables:
+            staged[FACT_TABLE] = store.stage(
+                FACT_TABLE, fact_table(daily_measures(s, config), region, config), version, sort_within=["sk_date"]
+            )
+            fb = fact_breaches(spark.read.parquet(staged[FACT_TABLE]), config).first()
+            if fb["null_measure"] or fb["missing_key"]:
+                raise MartValidationError(
+                    f"fact rows with NULL measures: {fb['null_measure']}, with missing keys: {fb['missing_key']}"
+                )
+        if REGION_TABLE in tables:
+            staged[REGION_TABLE] = store.stage(REGION_TABLE, region, version)
     for feed in config.feeds:
-        if feed in s.axes:
+        name = landing_table_name(feed)
+        if feed in s.axes and name in tables:
             rows = landing_rows(s.with_df(s.df.where(F.col(FEED) == F.lit(feed))), config).drop(FEED)
-            staged[landing_table_name(feed)] = store.stage(landing_table_name(feed), rows, version)
-    staged[REGION_TABLE] = store.stage(REGION_TABLE, region, version)
-    staged[DATE_TABLE] = store.stage(DATE_TABLE, calendar(date_bounds(s)).coalesce(1), version)
+            staged[name] = store.stage(name, rows, version)
+    if DATE_TABLE in tables:
+        staged[DATE_TABLE] = store.stage(DATE_TABLE, calendar(date_bounds(s)).coalesce(1), version)
     store.commit(staged, version)
     mart = published_mart(store, config)
-    if view_name:
+    if view_name and all(t is not None for t in (mart.region, mart.dates, mart.fact)):
         mart.view().createOrReplaceTempView(view_name)
     return mart
 
 
 def published_mart(store: TableStore, config: MartConfig = DEFAULT) -> Mart:
-    """The mart as last published in ``store``."""
+    """The mart as last published in ``store`` (tables not built are None)."""
+    paths = store.current()
+    spark = store.spark
+
+    def table(name):
+        return spark.read.parquet(paths[name]) if name in paths else None
+
     landing = None
     for feed in config.feeds:
-        name = landing_table_name(feed)
-        if store.exists(name):
-            part = store.read(name).select(F.lit(feed).alias(FEED), "*")
+        part = table(landing_table_name(feed))
+        if part is not None:
+            part = part.select(F.lit(feed).alias(FEED), "*")
             landing = part if landing is None else landing.unionByName(part)
-    return Mart(landing, store.read(REGION_TABLE), store.read(DATE_TABLE), store.read(FACT_TABLE), config)
+    return Mart(landing, table(REGION_TABLE), table(DATE_TABLE), table(FACT_TABLE), config)
