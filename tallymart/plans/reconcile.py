@@ -13,6 +13,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tallymart.config import COUNTRY, DEFAULT, LAT, LONG, PROVINCE, MartConfig
 from tallymart.functions.cleaning import normalize_unknown
@@ -74,7 +75,7 @@ def mismatched_locations(repaired: WideFeed, reference: WideFeed, config: MartCo
     return compare_places(left, reference.df.select(*QUAD)).where(F.col("_merge") != "both")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def name_key(s: pd.Series) -> pd.Series:
     """Comparison key of a place name: NFC form, trimmed, lower-cased."""
     return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v).strip().lower())
