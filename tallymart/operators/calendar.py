@@ -16,9 +16,10 @@ def calendar_days(bounds: DataFrame, start: str = "min_date", end: str = "max_da
     span of days, not with the data, so one task per range is enough.
     """
     s, e = F.col(start), F.col(end)
-    return bounds.where(s.isNotNull() & e.isNotNull() & (s <= e)).select(
-        F.explode(F.sequence(s, e, F.expr("INTERVAL 1 DAY"))).alias("date")
-    )
+    # The guard sits inside the expression: a filter in front would not stop
+    # constant folding from evaluating a reversed literal range.
+    days = F.when(s <= e, F.sequence(s, e, F.expr("INTERVAL 1 DAY")))
+    return bounds.select(F.explode(days).alias("date"))
 
 
 def calendar(bounds: DataFrame, start: str = "min_date", end: str = "max_date") -> DataFrame:

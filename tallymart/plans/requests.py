@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tallymart.config import COUNTRY, DEFAULT, MartConfig
 from tallymart.plans.reports import REPORT_MEASURES, RUNNING, country_daily, date_bounds_of
+from tallymart.sources.store import checkpoint_root
 
 SCOPE = "scope"
 MEASURES = [r for r, _ in REPORT_MEASURES]
@@ -51,13 +52,13 @@ def clamp_requests(requests: DataFrame, first: _dt.date | None, last: _dt.date |
     return out.withColumn("has_days", F.col("lo") <= F.col("hi"))
 
 
-def scope_daily(view: DataFrame) -> DataFrame:
-    """Per (scope, date) with view rows: daily sums and a row marker.
+def scope_daily(daily: DataFrame) -> DataFrame:
+    """Per (scope, date) with view rows: the daily sums.
 
-    Country totals are partial-aggregated before the shuffle; the all-country
-    scope is summed from the per-country rows (one per country and day).
+    The all-country scope is summed from the per-country rows (one per
+    country and day).
     """
-    per_country = country_daily(view).withColumnRenamed(COUNTRY, SCOPE)
+    per_country = daily.withColumnRenamed(COUNTRY, SCOPE)
     overall = per_country.groupBy("date").agg(*[F.sum(m).cast("bigint").alias(m) for m in MEASURES])
     return per_country.unionByName(overall.withColumn(SCOPE, F.lit(None).cast("string")))
 
@@ -95,8 +96,19 @@ def _range_totals(pairs: DataFrame, grid: DataFrame, scope_col: Column) -> DataF
     )
 
 
-def _span(view: DataFrame):
-    b = date_bounds_of(view).first()
+def country_days(view: DataFrame) -> DataFrame:
+    """Per-country daily totals, checkpointed.
+
+    Every request is answered from this table (countries x days, not view
+    sized); the checkpoint keeps the view from being recomputed for each
+    lookup and survives the loss of an executor.
+    """
+    checkpoint_root(view.sparkSession)
+    return country_daily(view).checkpoint(eager=True)
+
+
+def _span(daily: DataFrame):
+    b = date_bounds_of(daily).first()
     return b["min_date"], b["max_date"]
 
 
@@ -106,12 +118,13 @@ def batch_country_reports(view: DataFrame, requests: DataFrame, config: MartConf
     Ordinals count the countries with view rows in the request's range, in
     code-point order, before the request's country filter.
     """
-    first, last = _span(view)
+    per_country = country_days(view)
+    first, last = _span(per_country)
     spark = view.sparkSession
     if first is None:
         return spark.createDataFrame([], "request_id bigint, ordinal int, country_region string, "
                                          "confirmed bigint, recovered bigint, deaths bigint")
-    daily = country_daily(view).withColumnRenamed(COUNTRY, SCOPE)
+    daily = per_country.withColumnRenamed(COUNTRY, SCOPE)
     grid = prefix_grid(daily, first, last)
     req = clamp_requests(requests, first, last, config).where("has_days")
     at_end = grid.withColumnRenamed(SCOPE, COUNTRY)
@@ -127,11 +140,12 @@ def batch_country_reports(view: DataFrame, requests: DataFrame, config: MartConf
 
 def batch_kpis(view: DataFrame, requests: DataFrame, config: MartConfig = DEFAULT) -> DataFrame:
     """One row per request: totals over its countries and range, 0 if none."""
-    first, last = _span(view)
+    per_country = country_days(view)
+    first, last = _span(per_country)
     req = clamp_requests(requests, first, last, config)
     if first is None:
         return req.select("request_id", *[F.lit(0).cast("bigint").alias(m) for m in MEASURES])
-    grid = prefix_grid(scope_daily(view), first, last)
+    grid = prefix_grid(scope_daily(per_country), first, last)
     at_end = grid.withColumnRenamed(SCOPE, "_scope_e").withColumnRenamed("date", "_date_e")
     cond = F.col(SCOPE).eqNullSafe(F.col("_scope_e")) & (F.col("hi") == F.col("_date_e")) & F.col("has_days")
     pairs = req.join(at_end, cond, "left").drop("_scope_e", "_date_e")
@@ -149,18 +163,20 @@ def batch_cumulative_series(view: DataFrame, requests: DataFrame, config: MartCo
     Running totals are computed once per scope over all history; each
     request then picks the dates of its range that have data.
     """
-    first, last = _span(view)
+    per_country = country_days(view)
+    first, last = _span(per_country)
     spark = view.sparkSession
     if first is None:
         return spark.createDataFrame([], "request_id bigint, date date, variable string, value bigint")
-    daily = scope_daily(view)
+    daily = scope_daily(per_country)
     upto = Window.partitionBy(SCOPE).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     running = daily.select(
         F.col(SCOPE).alias("_scope"), "date",
         *[F.sum(src).over(upto).cast("bigint").alias(acu) for acu, src in RUNNING],
     )
     req = clamp_requests(requests, first, last, config).where("has_days")
-    days = req.select("request_id", SCOPE, F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("date"))
+    span = F.when(F.col("lo") <= F.col("hi"), F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY")))
+    days = req.select("request_id", SCOPE, F.explode(span).alias("date"))
     hit = days.join(running, F.col(SCOPE).eqNullSafe(F.col("_scope")) & (days["date"] == running["date"]))
     wide = hit.select("request_id", days["date"].alias("date"), *[acu for acu, _ in RUNNING])
     return wide.unpivot(["request_id", "date"], [acu for acu, _ in RUNNING], "variable", "value").select(

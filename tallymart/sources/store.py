@@ -82,9 +82,9 @@ class TableStore:
 def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
     """The session's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none, ``fallback`` is set as the checkpoint folder
-    (useful for local runs); without a fallback this is an error, because a
-    machine-local folder would not survive the loss of an executor.
+    When the session names none, ``fallback`` (by default a folder under the
+    session's warehouse folder, which a cluster keeps on shared storage) is
+    set as the checkpoint folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -95,7 +95,7 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
     if fallback is None:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        fallback = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     sc.setCheckpointDir(fallback)
     return fallback.rstrip("/")
 
