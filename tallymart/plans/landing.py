@@ -23,7 +23,6 @@ from tallymart.config import COUNTRY, DEFAULT, LAT, LONG, PROVINCE, MartConfig
 from tallymart.functions.cleaning import normalize_unknown
 from tallymart.operators.repair import relabel_province, repaired_coordinates, resolve_donors
 from tallymart.operators.series import (
-    CONFLICT,
     FEED,
     SeriesSet,
     distinct_rows,
@@ -53,7 +52,7 @@ def clean_series(feeds: dict[str, WideFeed], config: MartConfig = DEFAULT, *,
     """Steps 1-2: unique, relabelled and repaired place rows of every feed.
 
     With ``check`` the plan fails lazily on a place with two different rows;
-    without it the ``_conflict`` column is kept for the caller to inspect.
+    without it the caller checks :func:`~tallymart.operators.series.conflicts`.
     ``lenient`` only removes exact repeats and keeps every distinct row, for
     reports that count rule breaches instead of failing on them.
     """
@@ -74,8 +73,7 @@ def clean_series(feeds: dict[str, WideFeed], config: MartConfig = DEFAULT, *,
 
 def landing_rows(s: SeriesSet, config: MartConfig = DEFAULT) -> DataFrame:
     """Steps 3-4: long landing rows (feed, place, date, floored delta)."""
-    long_rows = explode_days(s.with_df(s.df.drop(CONFLICT) if CONFLICT in s.df.columns else s.df),
-                             signed=False, keep_counts=False)
+    long_rows = explode_days(s, signed=False, keep_counts=False)
     return long_rows.select(
         FEED,
         normalize_unknown(F.col(PROVINCE), config.unknown_value, config.unknown_label).alias(PROVINCE),

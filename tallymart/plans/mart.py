@@ -26,7 +26,7 @@ from tallymart.functions.cleaning import clamp_non_negative, normalize_unknown
 from tallymart.functions.dates import date_key
 from tallymart.operators.calendar import calendar
 from tallymart.operators.numbering import sequence_numbers
-from tallymart.operators.series import CONFLICT, FEED, SeriesSet, explode_days
+from tallymart.operators.series import FEED, SeriesSet, conflicts, explode_days
 from tallymart.plans.landing import clean_series, landing_rows, landing_table_name
 from tallymart.sources.feeds import WideFeed
 from tallymart.sources.store import TableStore, checkpoint_root, materialize, new_version
@@ -72,26 +72,50 @@ def region_places(s: SeriesSet, config: MartConfig = DEFAULT) -> DataFrame:
     return _with_days(n).select(COUNTRY, PROVINCE, LAT, LONG).distinct()
 
 
-def region_dimension(s: SeriesSet, config: MartConfig = DEFAULT) -> DataFrame:
+def place_coordinates(s: SeriesSet, config: MartConfig = DEFAULT) -> DataFrame:
+    """One row per (country, province) of the landing rows, with its
+    coordinates and ``fanout``: whether the place has more than one
+    distinct (lat, long) pair (NULL equal to NULL).
+
+    Only fixed-width aggregates are used, so Spark hash-aggregates with a
+    map-side partial step.
+    """
+    n = _normalized(s, config)
+
+    def constant(c: str) -> Column:
+        nulls = F.count_if(F.col(c).isNull())
+        return (nulls == F.count(F.lit(1))) | ((nulls == 0) & (F.min(c) == F.max(c)))
+
+    return _with_days(n).groupBy(COUNTRY, PROVINCE).agg(
+        F.min(LAT).alias(LAT), F.min(LONG).alias(LONG), (~(constant(LAT) & constant(LONG))).alias("fanout")
+    )
+
+
+def region_dimension(s: SeriesSet, config: MartConfig = DEFAULT, on_conflict: str = "error") -> DataFrame:
     """Numbered places: sk_region from 1 in (country, province, lat, long)
-    order, text by code points, NULLs last."""
+    order, text by code points, NULLs last.
+
+    In "error" mode each place has one coordinate pair (a place with more
+    keeps a ``fanout`` flag for the caller to reject); in "keep" mode every
+    distinct pair of a place is its own region row.
+    """
     order = [F.col(c).asc_nulls_last() for c in (COUNTRY, PROVINCE, LAT, LONG)]
+    if on_conflict == "error":
+        places = place_coordinates(s, config)
+        numbered = sequence_numbers(places, order, "sk_region")
+        return numbered.select(*REGION_COLUMNS, "fanout")
     numbered = sequence_numbers(region_places(s, config), order, "sk_region")
-    return numbered.select(*REGION_COLUMNS)
+    return numbered.select(*REGION_COLUMNS, F.lit(False).alias("fanout"))
 
 
 def region_breaches(region: DataFrame, config: MartConfig = DEFAULT) -> DataFrame:
-    """One row: rows with a NULL or too long name, and places with several rows."""
+    """One row: rows with a NULL or too long name, and places with several
+    coordinate pairs."""
     limit = config.max_name_length
-    per_place = region.groupBy(COUNTRY, PROVINCE).agg(
-        F.count(F.lit(1)).alias("n"),
+    return region.agg(
         F.count_if(F.col(COUNTRY).isNull() | F.col(PROVINCE).isNull()).alias("null_name"),
         F.count_if((F.length(COUNTRY) > limit) | (F.length(PROVINCE) > limit)).alias("long_name"),
-    )
-    return per_place.agg(
-        F.coalesce(F.sum("null_name"), F.lit(0)).cast("bigint").alias("null_name"),
-        F.coalesce(F.sum("long_name"), F.lit(0)).cast("bigint").alias("long_name"),
-        F.count_if(F.col("n") > 1).alias("fanout"),
+        F.count_if(F.col("fanout")).alias("fanout"),
     )
 
 
@@ -102,23 +126,17 @@ def checked_region(region: DataFrame, config: MartConfig = DEFAULT, on_conflict:
     bad_name = F.col(COUNTRY).isNull() | F.col(PROVINCE).isNull() | (F.length(COUNTRY) > limit) | (
         F.length(PROVINCE) > limit
     )
+    name = F.concat_ws(" / ", F.coalesce(F.col(COUNTRY), F.lit("NULL")), F.coalesce(F.col(PROVINCE), F.lit("NULL")))
     out = region.where(
-        F.when(~bad_name, F.lit(True)).otherwise(
-            F.raise_error(F.concat(F.lit("region name missing or too long: "), F.coalesce(F.col(COUNTRY), F.lit("NULL"))))
-        )
+        F.when(~bad_name, F.lit(True)).otherwise(F.raise_error(F.concat(F.lit("region name missing or too long: "), name)))
     )
     if on_conflict == "error":
-        per_place = Window.partitionBy(COUNTRY, PROVINCE)
-        out = (
-            out.withColumn("_rows", F.count(F.lit(1)).over(per_place))
-            .where(
-                F.when(F.col("_rows") == 1, F.lit(True)).otherwise(
-                    F.raise_error(F.concat(F.lit("place has several coordinate pairs: "), F.col(COUNTRY), F.lit(" / "), F.col(PROVINCE)))
-                )
+        out = out.where(
+            F.when(~F.col("fanout"), F.lit(True)).otherwise(
+                F.raise_error(F.concat(F.lit("place has several coordinate pairs: "), name))
             )
-            .drop("_rows")
         )
-    return out
+    return out.select(*REGION_COLUMNS)
 
 
 def daily_measures(s: SeriesSet, config: MartConfig = DEFAULT) -> DataFrame:
@@ -215,7 +233,7 @@ def mart_frames(feeds: dict[str, WideFeed], config: MartConfig = DEFAULT, *, rep
                 on_conflict: str = "error") -> Mart:
     """Lazy mart over the feeds; any rule breach fails the plan that hits it."""
     s = clean_series(feeds, config, repair=repair, check=True)
-    region = checked_region(region_dimension(s, config), config, on_conflict)
+    region = checked_region(region_dimension(s, config, on_conflict), config, on_conflict)
     fact = checked_fact(fact_table(daily_measures(s, config), region, config), config)
     dates = calendar(date_bounds(s))
     return Mart(landing_rows(s, config), region, dates, fact, config)
@@ -241,10 +259,9 @@ def build_mart(feeds: dict[str, WideFeed], store: TableStore, config: MartConfig
     s = clean_series(feeds, config, repair=repair, check=False)
     s = s.with_df(materialize(s.df, "series", work))
 
-    dup = s.df.where(F.col(CONFLICT)).select(FEED, COUNTRY, PROVINCE).limit(5).collect()
+    dup = conflicts(s).limit(5).collect()
     if dup:
         raise MartValidationError(f"places with two different rows: {[tuple(r) for r in dup]}")
-    s = s.with_df(s.df.drop(CONFLICT))
 
     bounds = date_bounds(s).first()
     if bounds["min_date"] is None:
@@ -253,8 +270,9 @@ def build_mart(feeds: dict[str, WideFeed], store: TableStore, config: MartConfig
     version = new_version()
     staged: dict[str, str] = {}
     if REGION_TABLE in tables or FACT_TABLE in tables:
-        region = materialize(region_dimension(s, config), "region", work)
+        region = materialize(region_dimension(s, config, on_conflict), "region", work)
         rb = region_breaches(region, config).first()
+        region = region.select(*REGION_COLUMNS)
         if rb["null_name"] or rb["long_name"]:
             raise MartValidationError(f"region names NULL: {rb['null_name']}, too long: {rb['long_name']}")
         if on_conflict == "error" and rb["fanout"]:

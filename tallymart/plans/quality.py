@@ -59,10 +59,11 @@ def check_constraints(feeds: dict[str, WideFeed], config: MartConfig = DEFAULT)
     without failing, so their breaches can be counted.
     """
     s = clean_series(feeds, config, lenient=True)
-    region = region_dimension(s, config)
+    region = region_dimension(s, config, on_conflict="keep")
     fanout = region.groupBy(COUNTRY, PROVINCE).agg(F.count(F.lit(1)).alias("n")).agg(
         F.count_if(F.col("n") > 1).alias("violations")
     ).select(F.lit("d_region").alias("table_name"), F.lit("fanout").alias("rule"), "violations")
+    region = region.drop("fanout")
     fact = fact_table(daily_measures(s, config), region, config)
     null_measure = None
     for _, m in config.measures:
