@@ -24,6 +24,7 @@ from tallymart.sources.feeds import WideFeed, date_array
 
 FEED = "feed"
 COUNTS = "n_cases"
+CONFLICT = "_conflict"
 
 
 @dataclass(frozen=True)
@@ -100,44 +101,52 @@ def distinct_rows(s: SeriesSet) -> SeriesSet:
 
 
 def unique_locations(s: SeriesSet, key_province: Column | None = None) -> SeriesSet:
-    """Exact repeats removed, province replaced by the key province.
-
-    Repeats are removed by a hash aggregate over the whole row, so copies
-    collapse map-side and a hot group of copies never reaches one task
-    whole.  The key province defaults to the province itself.  Any two rows
-    left with one (feed, country, key province) are two *different* rows
-    for one place: see :func:`conflicts`.
+    """One row per feed and place, flagging places with two different rows.
+
+    Rows are grouped by (feed, country, key province), the key province
+    defaulting to the province itself.  Identical copies collapse in the
+    map-side partial aggregate, so a hot group of copies never reaches one
+    task whole; a group whose smallest and largest full row differ holds
+    two different rows and is flagged in ``_conflict``.  The kept row is the
+    smallest.  Flag and rows come from the one aggregate, so the feeds are
+    read once whether the flag is checked lazily or eagerly.
     """
     key = key_province if key_province is not None else F.col(PROVINCE)
-    rows = s.df.dropDuplicates()
-    return s.with_df(rows.select(FEED, key.alias(PROVINCE), COUNTRY, LAT, LONG, COUNTS))
+    value = F.struct(PROVINCE, LAT, LONG, COUNTS)
+    grouped = (
+        s.df.withColumn("_key_province", key)
+        .groupBy(FEED, COUNTRY, "_key_province")
+        .agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
+    )
+    out = grouped.select(
+        FEED,
+        F.col("_key_province").alias(PROVINCE),
+        COUNTRY,
+        F.col("_lo").getField(LAT).alias(LAT),
+        F.col("_lo").getField(LONG).alias(LONG),
+        F.col("_lo").getField(COUNTS).alias(COUNTS),
+        (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias(CONFLICT),
+    )
+    return s.with_df(out)
 
 
 def conflicts(s: SeriesSet) -> DataFrame:
-    """(feed, country, province) held by more than one row of ``s``.
-
-    Only the key columns are grouped, so this shuffle is narrow.
-    """
-    return (
-        s.df.groupBy(FEED, COUNTRY, PROVINCE)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") > 1)
-        .select(FEED, COUNTRY, PROVINCE)
-    )
+    """(feed, country, province) of places flagged by :func:`unique_locations`."""
+    return s.df.where(F.col(CONFLICT)).select(FEED, COUNTRY, PROVINCE)
 
 
 def fail_on_conflicts(s: SeriesSet) -> SeriesSet:
-    """Lazily fail the job when a place has two different rows in one feed.
-
-    The check is a scalar subquery over :func:`conflicts`; Spark runs it
-    once, before the rows are used, and reuses the de-duplication exchange.
-    """
-    first = conflicts(s).select(
-        F.min(F.concat_ws(" / ", F.col(FEED), F.col(COUNTRY), F.coalesce(F.col(PROVINCE), F.lit("NULL"))))
-    ).scalar()
-    message = F.concat(F.lit("two different rows for one place (feed / country / province): "), first)
-    checked = s.df.where(F.when(first.isNull(), F.lit(True)).otherwise(F.raise_error(message)))
-    return s.with_df(checked)
+    """Lazily fail the job when a place has two different rows in one feed."""
+    message = F.concat(
+        F.lit("two different rows for one place in feed "),
+        F.col(FEED),
+        F.lit(": "),
+        F.col(COUNTRY),
+        F.lit(" / "),
+        F.coalesce(F.col(PROVINCE), F.lit("NULL")),
+    )
+    checked = s.df.where(F.when(~F.col(CONFLICT), F.lit(True)).otherwise(F.raise_error(message)))
+    return s.with_df(checked.drop(CONFLICT))
 
 
 def explode_days(s: SeriesSet, *, signed: bool = True, keep_counts: bool = True,

@@ -23,6 +23,7 @@ from tallymart.config import COUNTRY, DEFAULT, LAT, LONG, PROVINCE, MartConfig
 from tallymart.functions.cleaning import normalize_unknown
 from tallymart.operators.repair import relabel_province, repaired_coordinates, resolve_donors
 from tallymart.operators.series import (
+    CONFLICT,
     FEED,
     SeriesSet,
     distinct_rows,
@@ -73,6 +74,8 @@ def clean_series(feeds: dict[str, WideFeed], config: MartConfig = DEFAULT, *,
 
 def landing_rows(s: SeriesSet, config: MartConfig = DEFAULT) -> DataFrame:
     """Steps 3-4: long landing rows (feed, place, date, floored delta)."""
+    if CONFLICT in s.df.columns:
+        s = s.with_df(s.df.drop(CONFLICT))
     long_rows = explode_days(s, signed=False, keep_counts=False)
     return long_rows.select(
         FEED,

@@ -26,7 +26,7 @@ from tallymart.functions.cleaning import clamp_non_negative, normalize_unknown
 from tallymart.functions.dates import date_key
 from tallymart.operators.calendar import calendar
 from tallymart.operators.numbering import sequence_numbers
-from tallymart.operators.series import FEED, SeriesSet, conflicts, explode_days
+from tallymart.operators.series import CONFLICT, FEED, SeriesSet, conflicts, explode_days
 from tallymart.plans.landing import clean_series, landing_rows, landing_table_name
 from tallymart.sources.feeds import WideFeed
 from tallymart.sources.store import TableStore, checkpoint_root, materialize, new_version
@@ -231,8 +231,15 @@ class Mart:
 
 def mart_frames(feeds: dict[str, WideFeed], config: MartConfig = DEFAULT, *, repair: bool = True,
                 on_conflict: str = "error") -> Mart:
-    """Lazy mart over the feeds; any rule breach fails the plan that hits it."""
+    """Mart over the feeds whose plans fail on any rule breach.
+
+    The cleaned place rows (the feeds de-duplicated into arrays, a fraction
+    of the wide input's size) are written once to the shared checkpoint
+    folder; the dimensions and the fact all read them from there instead of
+    scanning the wide feeds again.
+    """
     s = clean_series(feeds, config, repair=repair, check=True)
+    s = s.with_df(materialize(s.df, "series", checkpoint_root(s.df.sparkSession)))
     region = checked_region(region_dimension(s, config, on_conflict), config, on_conflict)
     fact = checked_fact(fact_table(daily_measures(s, config), region, config), config)
     dates = calendar(date_bounds(s))
@@ -262,6 +269,7 @@ def build_mart(feeds: dict[str, WideFeed], store: TableStore, config: MartConfig
     dup = conflicts(s).limit(5).collect()
     if dup:
         raise MartValidationError(f"places with two different rows: {[tuple(r) for r in dup]}")
+    s = s.with_df(s.df.drop(CONFLICT))
 
     bounds = date_bounds(s).first()
     if bounds["min_date"] is None:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tallymart.config import COUNTRY, DEFAULT, LAT, LONG, PROVINCE, MartConfig
 from tallymart.operators.repair import repaired_coordinates, resolve_donors
-from tallymart.operators.series import COUNTS, FEED, SeriesSet, conflicts, unique_locations
+from tallymart.operators.series import CONFLICT, COUNTS, FEED, SeriesSet, conflicts, unique_locations
 from tallymart.plans.landing import landing_rows, relabel_key
 from tallymart.sources.feeds import WideFeed, feed_table_path, wide_feed
 from tallymart.streaming.common import read_batches, run_available, write_batch
@@ -59,10 +59,10 @@ class LandingStream:
     def process(self, rows: DataFrame, batch_id: int) -> None:
         spark = rows.sparkSession
         s = unique_locations(SeriesSet(rows.drop("raw_province"), self.axes), relabel_key(self.config))
-        batch = s.df.withColumn("raw_province", F.lit(None).cast("string"))
         bad = conflicts(s).limit(3).collect()
         if bad:
             raise DuplicatePlaceError(f"places with two different rows: {[tuple(r) for r in bad]}")
+        batch = s.df.drop(CONFLICT).withColumn("raw_province", F.lit(None).cast("string"))
         prior = read_batches(spark, self.places_root, PLACE_SCHEMA, batch_id)
         key = (
             (batch[FEED] == prior[FEED])
