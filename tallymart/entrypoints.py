@@ -249,6 +249,11 @@ def monthly_country_totals(spark, folder):
     return reports.monthly_country_totals(m.fact, m.region, m.dates)
 
 
+def weekly_country_totals(spark, folder):
+    m = mart.mart_frames(_feeds(spark, folder))
+    return reports.weekly_country_totals(m.fact, m.region, m.dates)
+
+
 def batch_country_reports(spark, folder):
     return requests.batch_country_reports(_view(spark, folder), _table(spark, folder, "report_requests"))
 

@@ -151,3 +151,21 @@ def landing_country_totals(landing: DataFrame, config: MartConfig = DEFAULT) ->
             for r, m in REPORT_MEASURES
         ]
     )
+
+
+def weekly_country_totals(fact: DataFrame, region: DataFrame, dates: DataFrame,
+                          config: MartConfig = DEFAULT) -> DataFrame:
+    """Per (country, year, Sunday-started week): daily measures (negatives as
+    0) summed, through the calendar dimension's week_of_year.
+
+    As for the monthly totals, the fact is reduced to one row per place and
+    week before it meets the region dimension.
+    """
+    from tallymart.functions.cleaning import clamp_non_negative
+
+    week = dates.select("sk_date", "year", "week_of_year")
+    per_place = fact.join(week, "sk_date").groupBy("sk_region", "year", "week_of_year").agg(
+        *[F.sum(clamp_non_negative(F.col(m))).alias(m) for _, m in config.measures]
+    )
+    joined = per_place.join(region.select("sk_region", COUNTRY), "sk_region")
+    return joined.groupBy(COUNTRY, "year", "week_of_year").agg(*_sums())
