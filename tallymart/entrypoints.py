@@ -249,6 +249,13 @@ def monthly_country_totals(spark, folder):
     return reports.monthly_country_totals(m.fact, m.region, m.dates)
 
 
+def days_per_year(spark, folder):
+    from tallymart.plans.landing import clean_series
+    from tallymart.operators.calendar import calendar
+
+    return reports.days_per_year(calendar(mart.date_bounds(clean_series(_feeds(spark, folder)))))
+
+
 def weekly_country_totals(spark, folder):
     m = mart.mart_frames(_feeds(spark, folder))
     return reports.weekly_country_totals(m.fact, m.region, m.dates)

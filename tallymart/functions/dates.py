@@ -161,3 +161,13 @@ def epoch_micros(ts: Column) -> Column:
     """
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
                             ts.cast("timestamp_ntz"))
+
+
+def as_date(c: Column) -> Column:
+    """ISO text or a timestamp as a date."""
+    return c.cast("date")
+
+
+def as_timestamp(c: Column) -> Column:
+    """A date or ISO text as a wall-clock timestamp (midnight for dates)."""
+    return c.cast("timestamp_ntz")

@@ -28,7 +28,9 @@ from tallymart.operators.calendar import calendar
 from tallymart.operators.numbering import sequence_numbers
 from tallymart.operators.series import CONFLICT, FEED, SeriesSet, conflicts, explode_days
 from tallymart.plans.landing import clean_series, landing_rows, landing_table_name
+from tallymart.sources import schemas
 from tallymart.sources.feeds import WideFeed
+from tallymart.sources.schemas import conform
 from tallymart.sources.store import TableStore, checkpoint_root, materialize, new_version
 
 REGION_COLUMNS = ("sk_region", PROVINCE, COUNTRY, LAT, LONG)
@@ -286,23 +288,23 @@ def build_mart(feeds: dict[str, WideFeed], store: TableStore, config: MartConfig
         if on_conflict == "error" and rb["fanout"]:
             raise MartValidationError(f"{rb['fanout']} places have several coordinate pairs")
         if FACT_TABLE in tables:
-            staged[FACT_TABLE] = store.stage(
-                FACT_TABLE, fact_table(daily_measures(s, config), region, config), version, sort_within=["sk_date"]
-            )
+            fact = conform(fact_table(daily_measures(s, config), region, config), schemas.FACT)
+            staged[FACT_TABLE] = store.stage(FACT_TABLE, fact, version, sort_within=["sk_date"])
             fb = fact_breaches(spark.read.parquet(staged[FACT_TABLE]), config).first()
             if fb["null_measure"] or fb["missing_key"]:
                 raise MartValidationError(
                     f"fact rows with NULL measures: {fb['null_measure']}, with missing keys: {fb['missing_key']}"
                 )
         if REGION_TABLE in tables:
-            staged[REGION_TABLE] = store.stage(REGION_TABLE, region, version)
+            staged[REGION_TABLE] = store.stage(REGION_TABLE, conform(region, schemas.REGION), version)
     for feed in config.feeds:
         name = landing_table_name(feed)
         if feed in s.axes and name in tables:
-            rows = landing_rows(s.with_df(s.df.where(F.col(FEED) == F.lit(feed))), config).drop(FEED)
-            staged[name] = store.stage(name, rows, version)
+            rows = landing_rows(s.with_df(s.df.where(F.col(FEED) == F.lit(feed))), config)
+            staged[name] = store.stage(name, conform(rows, schemas.LANDING), version)
     if DATE_TABLE in tables:
-        staged[DATE_TABLE] = store.stage(DATE_TABLE, calendar(date_bounds(s)).coalesce(1), version)
+        dates = conform(calendar(date_bounds(s)), schemas.CALENDAR).coalesce(1)
+        staged[DATE_TABLE] = store.stage(DATE_TABLE, dates, version)
     store.commit(staged, version)
     mart = published_mart(store, config)
     if view_name and all(t is not None for t in (mart.region, mart.dates, mart.fact)):

@@ -67,7 +67,7 @@ def country_report(view: DataFrame, start=None, end=None, country: str | None =
                    config: MartConfig = DEFAULT) -> DataFrame:
     """Country table for a range: ordinals are given before the country filter."""
     ranged = filter_date_range(view, start, end)
-    return filter_country(country_ordinals(country_totals(ranged)), country, config)
+    return sort_rows(filter_country(country_ordinals(country_totals(ranged)), country, config), "ordinal")
 
 
 def kpi_totals(report: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ def cumulative_series(view: DataFrame, start=None, end=None, country: str | None
                       config: MartConfig = DEFAULT) -> DataFrame:
     """Trend line: running totals over all history, then cut to the range."""
     running = running_totals(daily_totals(filter_country(view, country, config)))
-    return melt_running(filter_date_range(running, start, end))
+    return sort_rows(melt_running(filter_date_range(running, start, end)), "date", "variable")
 
 
 def country_daily(view: DataFrame) -> DataFrame:
@@ -116,6 +116,16 @@ def date_bounds_of(df: DataFrame, column: str = "date") -> DataFrame:
     return df.agg(F.min(column).alias("min_date"), F.max(column).alias("max_date"))
 
 
+def sort_rows(df: DataFrame, *columns: str) -> DataFrame:
+    """Ascending sort on ``columns`` with NULLs last (Spark puts them first)."""
+    return df.orderBy(*[F.col(c).asc_nulls_last() for c in columns])
+
+
+def days_per_year(dates: DataFrame) -> DataFrame:
+    """Distinct calendar days per year of a calendar dimension."""
+    return dates.groupBy("year").agg(F.count_distinct("date").cast("bigint").alias("n_days"))
+
+
 def preview_rows(view: DataFrame, n: int = 1000) -> DataFrame:
     """The first ``n`` view rows by date, country, province (NULLs last)."""
     order = [F.col(c).asc_nulls_last() for c in ("date", COUNTRY, "province_state")]
