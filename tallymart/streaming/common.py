@@ -1,38 +1,57 @@
 """Shared pieces of the streaming jobs.
 
-Each job writes what a micro-batch produced to a folder named after the
-batch id, with overwrite.  If a batch is replayed after a failure (Spark
-re-runs the last uncommitted batch with the same id), its folder is simply
-rewritten, so no row is counted twice; the query checkpoint makes sure a
-restart does not read a source file again.
+A micro-batch's output is written to a fresh folder and then recorded in an
+append-only log of (output, batch id, folder).  If Spark replays a batch
+after a failure (it re-runs the last uncommitted batch with the same id),
+the replay writes a new folder and a new log entry; readers take the latest
+entry of each batch id, so no row is counted twice and nothing is deleted.
+The query checkpoint makes sure a restart does not read a source file again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallymart.sources.store import new_version
 
-def batch_folder(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch={batch_id:012d}"
+_LOG_SCHEMA = "output string, batch long, version string, path string"
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
-    path = batch_folder(root, batch_id)
-    df.write.mode("overwrite").parquet(path)
-    return path
+class BatchLog:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
 
+    def write(self, output: str, df: DataFrame, batch_id: int) -> str:
+        """Write one batch's rows of ``output`` and record them."""
+        version = new_version()
+        path = f"{self.root}/{output}/batch={batch_id:012d}/{version}"
+        df.write.parquet(path)
+        entry = self.spark.createDataFrame([(output, batch_id, version, path)], _LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").json(f"{self.root}/_batches")
+        return path
 
-def read_batches(spark: SparkSession, root: str, schema: str, upto: int | None = None) -> DataFrame:
-    """All batch folders under ``root`` (optionally those before ``upto``)."""
-    try:
-        df = spark.read.schema(schema + ", batch long").parquet(root)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
-    if upto is not None:
-        df = df.where(df["batch"] < upto)
-    return df.drop("batch")
+    def paths(self, output: str, upto: int | None = None) -> list[str]:
+        """Latest folder of each recorded batch of ``output`` (before ``upto``)."""
+        try:
+            log = self.spark.read.schema(_LOG_SCHEMA).json(f"{self.root}/_batches")
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return []
+            raise
+        log = log.where(F.col("output") == output)
+        if upto is not None:
+            log = log.where(F.col("batch") < upto)
+        rows = log.groupBy("batch").agg(F.max_by("path", "version").alias("path")).collect()
+        return sorted(r["path"] for r in rows)
+
+    def read(self, output: str, schema: str, upto: int | None = None) -> DataFrame:
+        """All recorded batches of ``output`` (optionally those before ``upto``)."""
+        paths = self.paths(output, upto)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
 
 def run_available(query_builder, trigger_once: bool = True):

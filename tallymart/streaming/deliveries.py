@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallymart.plans.deliveries import REQUIRED_FILES, delivery_arrivals, delivery_status
 from tallymart.sources.store import TableStore
-from tallymart.streaming.common import read_batches, run_available, write_batch
+from tallymart.streaming.common import BatchLog, run_available
 
 log = logging.getLogger(__name__)
 
@@ -33,10 +33,10 @@ class DeliveryWatch:
         self.store = store
         self.rebuild = rebuild
         self.required = required
-        self.builds_root = f"{store.root}/_watch/builds"
+        self.batches = BatchLog(store.spark, f"{store.root}/_watch")
 
     def built(self, spark: SparkSession, upto: int) -> str | None:
-        builds = read_batches(spark, self.builds_root, "delivery string", upto)
+        builds = self.batches.read("builds", "delivery string", upto)
         last = builds.agg(F.max("delivery")).first()[0]
         return last
 
@@ -54,10 +54,10 @@ class DeliveryWatch:
         if self.rebuild is not None:
             log.info("batch %d: rebuilding the mart from %s", batch_id, newest)
             self.rebuild(newest)
-        write_batch(spark.createDataFrame([(newest,)], "delivery string"), self.builds_root, batch_id)
+        self.batches.write("builds", spark.createDataFrame([(newest,)], "delivery string"), batch_id)
 
     def builds(self, spark: SparkSession) -> DataFrame:
-        return read_batches(spark, self.builds_root, "delivery string")
+        return self.batches.read("builds", "delivery string")
 
 
 def rebuild_when_complete(spark: SparkSession, source: str, store: TableStore, checkpoint: str,

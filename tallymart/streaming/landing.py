@@ -6,9 +6,10 @@ known from the feed's schema) and the three streams are unioned.  Per
 micro-batch:
 
 * places are de-duplicated within the batch, and compared with the places
-  accepted in earlier batches (a registry kept per batch): an identical row
-  is a repeat and is dropped, a different row for a known place fails the
-  job, a new place is accepted;
+  accepted in earlier batches through a registry of (place, SHA-256 of the
+  row) kept per batch, so each batch reads only narrow key rows: an
+  identical row is a repeat and is dropped, a different row for a known
+  place fails the job, a new place is accepted;
 * accepted places get the relabel and coordinate repair, and their daily
   changes are appended as landing rows;
 * per-country sums of the batch's landing rows are kept per batch, and the
@@ -28,12 +29,10 @@ from tallymart.operators.repair import repaired_coordinates, resolve_donors
 from tallymart.operators.series import CONFLICT, COUNTS, FEED, SeriesSet, conflicts, unique_locations
 from tallymart.plans.landing import landing_rows, relabel_key
 from tallymart.sources.feeds import WideFeed, feed_table_path, wide_feed
-from tallymart.streaming.common import read_batches, run_available, write_batch
+from tallymart.streaming.common import BatchLog, run_available
 
-PLACE_SCHEMA = (
-    "feed string, province_state string, country_region string, lat double, long double, "
-    "n_cases array<bigint>, raw_province string"
-)
+# Registry of accepted places: the key and a SHA-256 fingerprint of the row.
+PLACE_SCHEMA = "feed string, province_state string, country_region string, fingerprint string"
 LANDING_SCHEMA = (
     "feed string, province_state string, country_region string, lat double, long double, date date, delta bigint"
 )
@@ -41,6 +40,11 @@ SUMS_SCHEMA = "country_region string, confirmed bigint, recovered bigint, deaths
 TOTALS_TABLE = "stream_country_totals"
 
 
+def row_fingerprint():
+    """SHA-256 of a place row's values (JSON text of its fields, in order)."""
+    return F.sha2(F.to_json(F.struct(F.col(PROVINCE), F.col(LAT), F.col(LONG), F.col(COUNTS))), 256)
+
+
 class DuplicatePlaceError(ValueError):
     """A place arrived again with a different row."""
 
@@ -52,18 +56,22 @@ class LandingStream:
         self.donors = donors
         self.config = config
         self.store = store
-        self.places_root = f"{self.root}/places"
-        self.landing_root = f"{self.root}/landing"
-        self.sums_root = f"{self.root}/sums"
+        self.batches = None
+
+    def log(self, spark: SparkSession) -> BatchLog:
+        if self.batches is None:
+            self.batches = BatchLog(spark, self.root)
+        return self.batches
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         spark = rows.sparkSession
-        s = unique_locations(SeriesSet(rows.drop("raw_province"), self.axes), relabel_key(self.config))
+        batches = self.log(spark)
+        s = unique_locations(SeriesSet(rows, self.axes), relabel_key(self.config))
         bad = conflicts(s).limit(3).collect()
         if bad:
             raise DuplicatePlaceError(f"places with two different rows: {[tuple(r) for r in bad]}")
-        batch = s.df.drop(CONFLICT).withColumn("raw_province", F.lit(None).cast("string"))
-        prior = read_batches(spark, self.places_root, PLACE_SCHEMA, batch_id)
+        batch = s.df.drop(CONFLICT).withColumn("fingerprint", row_fingerprint())
+        prior = batches.read("places", PLACE_SCHEMA, batch_id)
         key = (
             (batch[FEED] == prior[FEED])
             & (batch[COUNTRY] == prior[COUNTRY])
@@ -72,28 +80,26 @@ class LandingStream:
         matched = batch.join(prior, key, "left").select(
             *[batch[c] for c in batch.columns],
             prior[FEED].isNotNull().alias("_known"),
-            F.struct(prior[LAT], prior[LONG], prior[COUNTS]).eqNullSafe(
-                F.struct(batch[LAT], batch[LONG], batch[COUNTS])
-            ).alias("_same"),
+            (prior["fingerprint"] == batch["fingerprint"]).alias("_same"),
         )
         changed = matched.where(F.col("_known") & ~F.col("_same")).select(FEED, COUNTRY, PROVINCE).limit(3).collect()
         if changed:
             raise DuplicatePlaceError(f"places that arrived again with a different row: {[tuple(r) for r in changed]}")
         new = matched.where(~F.col("_known")).drop("_known", "_same")
-        places_path = write_batch(new, self.places_root, batch_id)
-        accepted = spark.read.parquet(places_path)
+        accepted = spark.read.parquet(batches.write("accepted", new, batch_id))
+        batches.write("places", accepted.select(FEED, PROVINCE, COUNTRY, "fingerprint"), batch_id)
         lat, long, _ = repaired_coordinates(self.donors, F.col(FEED) == F.lit(self.config.repair_feed))
-        repaired = accepted.withColumns({LAT: lat, LONG: long}).drop("raw_province")
+        repaired = accepted.withColumns({LAT: lat, LONG: long}).drop("fingerprint")
         landing = landing_rows(SeriesSet(repaired, self.axes), self.config)
-        landing_path = write_batch(landing, self.landing_root, batch_id)
+        landing_path = batches.write("landing", landing, batch_id)
         sums = country_sums(spark.read.parquet(landing_path), self.config)
-        write_batch(sums, self.sums_root, batch_id)
+        batches.write("sums", sums, batch_id)
         if self.store is not None:
-            all_sums = read_batches(spark, self.sums_root, SUMS_SCHEMA, batch_id + 1)
+            all_sums = batches.read("sums", SUMS_SCHEMA, batch_id + 1)
             self.store.replace({TOTALS_TABLE: total_sums(all_sums)})
 
     def landing(self, spark: SparkSession) -> DataFrame:
-        return read_batches(spark, self.landing_root, LANDING_SCHEMA)
+        return self.log(spark).read("landing", LANDING_SCHEMA)
 
 
 def country_sums(landing: DataFrame, config: MartConfig = DEFAULT) -> DataFrame:
@@ -117,8 +123,7 @@ def feed_stream(spark: SparkSession, name: str, template: WideFeed, source: str,
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = reader.parquet(source)
     return rows.select(
-        F.lit(name).alias(FEED), PROVINCE, COUNTRY, LAT, LONG, template.counts().alias(COUNTS),
-        F.lit(None).cast("string").alias("raw_province"),
+        F.lit(name).alias(FEED), PROVINCE, COUNTRY, LAT, LONG, template.counts().alias(COUNTS)
     )
 
 

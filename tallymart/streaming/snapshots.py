@@ -1,9 +1,9 @@
 """Load snapshot files as their lines arrive (file-arrival ingestion).
 
 Lines of delivered snapshot files stream in.  Each micro-batch's lines are
-kept (per batch, idempotently), the load log is recomputed, and when the
-newest valid file differs from the one loaded, the snapshot table is
-replaced with it in one commit.  The result after the stream equals the
+kept (per batch, replay-safe), the log rows of the files it touched are
+recomputed, and when the newest valid file differs from the one loaded, the
+snapshot table is replaced with it in one commit.  The result after the stream equals the
 batch load (:func:`tallymart.plans.snapshots.refresh_snapshot`) over all
 lines, however the lines were batched.
 """
@@ -17,49 +17,67 @@ from pyspark.sql import functions as F
 
 from tallymart.plans.snapshots import MAX_NAME_LENGTH, SNAPSHOT_COLUMNS, SNAPSHOT_TABLE, load_log, select_columns
 from tallymart.sources.store import TableStore
-from tallymart.streaming.common import read_batches, run_available, write_batch
+from tallymart.streaming.common import BatchLog, run_available
 
-log = logging.getLogger(__name__)
+_log = logging.getLogger(__name__)
 
 LINES_SCHEMA = "file_name string, line_no int, arrived_at timestamp_ntz, id bigint, name string"
 
 
+LOG_SCHEMA = (
+    "file_name string, arrived_at timestamp_ntz, n_rows bigint, null_ids bigint, duplicate_ids bigint, "
+    "long_names bigint, accepted boolean"
+)
+
+
 class SnapshotIngest:
-    """State folders of one ingestion: arrived lines and the load record."""
+    """State of one ingestion: lines by batch, the per-file log, the loads.
+
+    Each micro-batch re-validates only the files it brought lines for: their
+    lines are read back by a semi-join on the batch's file names, and their
+    log rows replace the old ones in a per-file log table (one row per file).
+    The newest valid file is then a maximum over that small table.
+    """
 
     def __init__(self, store: TableStore, table: str = SNAPSHOT_TABLE,
                  max_name_length: int = MAX_NAME_LENGTH):
         self.store = store
         self.table = table
         self.max_name_length = max_name_length
-        self.lines_root = f"{store.root}/_ingest/{table}/lines"
-        self.loads_root = f"{store.root}/_ingest/{table}/loads"
+        self.batches = BatchLog(store.spark, f"{store.root}/_ingest/{table}")
+        self.log_table = f"{table}_load_log"
 
     def loaded(self, spark: SparkSession, upto: int) -> tuple[str, int] | None:
-        loads = read_batches(spark, self.loads_root, "file_name string, n_rows bigint, seq long", upto)
+        loads = self.batches.read("loads", "file_name string, n_rows bigint, seq long", upto)
         last = loads.orderBy(F.col("seq").desc()).limit(1).collect()
         return (last[0]["file_name"], last[0]["n_rows"]) if last else None
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_batch(batch.select(*[c.split()[0] for c in LINES_SCHEMA.split(", ")]), self.lines_root, batch_id)
-        lines = read_batches(spark, self.lines_root, LINES_SCHEMA, batch_id + 1)
-        newest = load_log(lines, self.max_name_length).where("newest_valid").select("file_name", "n_rows").first()
+        own = self.batches.write("lines", batch.select(*[c.split()[0] for c in LINES_SCHEMA.split(", ")]), batch_id)
+        lines = self.batches.read("lines", LINES_SCHEMA, batch_id + 1)
+        touched = spark.read.parquet(own).select("file_name").distinct()
+        fresh = load_log(lines.join(touched, "file_name", "left_semi"), self.max_name_length).drop("newest_valid")
+        log = self.store.read(self.log_table) if self.store.exists(self.log_table) else spark.createDataFrame([], LOG_SCHEMA)
+        merged = log.join(touched, "file_name", "left_anti").unionByName(fresh)
+        self.store.replace({self.log_table: merged})
+        merged = self.store.read(self.log_table)
+        newest = merged.where("accepted").orderBy(F.col("file_name").desc()).select("file_name", "n_rows").first()
         current = self.loaded(spark, batch_id)
         if newest is None or (newest["file_name"], newest["n_rows"]) == current:
             return
         rows = select_columns(lines.where(F.col("file_name") == newest["file_name"]), SNAPSHOT_COLUMNS)
         seen = Observation(f"snapshot_batch_{batch_id}")
         self.store.replace({self.table: rows.observe(seen, F.count(F.lit(1)).alias("rows"))})
-        log.info("batch %d: loaded %d rows of %s", batch_id, seen.get["rows"], newest["file_name"])
+        _log.info("batch %d: loaded %d rows of %s", batch_id, seen.get["rows"], newest["file_name"])
         record = spark.createDataFrame(
             [(newest["file_name"], newest["n_rows"], batch_id)], "file_name string, n_rows bigint, seq long"
         )
-        write_batch(record, self.loads_root, batch_id)
+        self.batches.write("loads", record, batch_id)
 
     def consumed(self, spark: SparkSession) -> DataFrame:
         """Files loaded into the table so far, in load order."""
-        return read_batches(spark, self.loads_root, "file_name string, n_rows bigint, seq long").orderBy("seq")
+        return self.batches.read("loads", "file_name string, n_rows bigint, seq long").orderBy("seq")
 
 
 def ingest_on_arrival(spark: SparkSession, source: str, store: TableStore, checkpoint: str,
