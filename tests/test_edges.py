@@ -96,3 +96,14 @@ def test_bad_day_header_fails(spark):
     df = spark.createDataFrame([], SCHEMA + ", Notes string")
     with pytest.raises(ValueError):
         wide_feed("confirmed", df)
+
+
+def test_approximate_location_count_within_five_percent(spark, data_root):
+    from tallymart import entrypoints
+
+    folder = f"{data_root}/sf0.01"
+    exact = {r["feed"]: r["n_locations"] for r in entrypoints.count_locations(spark, folder).collect()}
+    approx = {r["feed"]: r["n_locations"] for r in entrypoints.approx_count_locations(spark, folder).collect()}
+    assert set(exact) == set(approx) == {"confirmed", "deaths", "recovered"}
+    for feed, n in exact.items():
+        assert abs(approx[feed] - n) <= 0.05 * n
