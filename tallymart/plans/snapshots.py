@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions.dates import epoch_micros
+from tallymart.operators.prefix import max_of_earlier
 from tallymart.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -111,15 +112,14 @@ def file_landings(drops: DataFrame) -> DataFrame:
 def late_snapshot_files(drops: DataFrame) -> DataFrame:
     """Files that landed after a newer file had already landed.
 
-    Ordered by landing time, the greatest file name among the files that
-    landed strictly earlier is the newest such file; the file is late when
-    that name is greater than its own.  The window runs over one row per
-    file.
+    In landing order, the greatest file name among the files that landed
+    strictly earlier is the newest such file; the file is late when that
+    name is greater than its own.  The running maximum is distributed (see
+    :func:`tallymart.operators.prefix.max_of_earlier`).
     """
     landed = file_landings(drops).withColumn("_t", epoch_micros(F.col("arrived_at")))
-    earlier = Window.orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
-    newest_before = F.max(F.struct(F.col("file_name").alias("name"), F.col("arrived_at").alias("at"))).over(earlier)
-    ranked = landed.withColumn("_newer", newest_before)
+    newest = F.struct(F.col("file_name").alias("name"), F.col("arrived_at").alias("at"))
+    ranked = max_of_earlier(landed, "_t", newest, "_newer")
     late = ranked.where(F.col("_newer.name") > F.col("file_name"))
     return late.select(
         "file_name",

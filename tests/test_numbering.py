@@ -21,3 +21,14 @@ def test_matches_sorted_positions(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "a string")
     assert sequence_numbers(df, [F.col("a")], "n").count() == 0
+
+
+def test_max_of_earlier_matches_brute_force(spark):
+    from tallymart.operators.prefix import max_of_earlier
+
+    rows = [(i, (i * 37) % 11, f"v{(i * 53) % 101:03d}") for i in range(300)]
+    df = spark.createDataFrame(rows, "id int, t long, v string")
+    got = {r["id"]: r["m"] for r in max_of_earlier(df, "t", F.col("v"), "m", partitions=5).collect()}
+    for i, t, _ in rows:
+        earlier = [v for _, t2, v in rows if t2 < t]
+        assert got[i] == (max(earlier) if earlier else None)
