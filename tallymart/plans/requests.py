@@ -69,7 +69,12 @@ def prefix_grid(daily: DataFrame, first: _dt.date, last: _dt.date) -> DataFrame:
     days = daily.select(SCOPE).distinct().select(
         SCOPE, F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 DAY"))).alias("date")
     )
-    filled = days.join(daily.withColumn("_has", F.lit(1)), [SCOPE, "date"], "left")
+    data = daily.select(
+        F.col(SCOPE).alias("_scope"), F.col("date").alias("_date"), *MEASURES, F.lit(1).alias("_has")
+    )
+    # null-safe: the all-countries scope is NULL
+    on = F.col(SCOPE).eqNullSafe(F.col("_scope")) & (F.col("date") == F.col("_date"))
+    filled = days.join(data, on, "left").drop("_scope", "_date")
     upto = Window.partitionBy(SCOPE).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     return filled.select(
         SCOPE,

@@ -140,3 +140,23 @@ def test_exact_repeats_count_once_and_order_does_not_matter(spark):
     f["confirmed"] = wide_feed("confirmed", spark.createDataFrame(confirmed, shuffled_schema))
     got = sorted(tuple(r) for r in mart.mart_frames(f, CONFIG).view().collect())
     assert got == expected
+
+
+def test_batch_requests_all_countries_and_one_country(spark):
+    from tallymart.plans import requests
+
+    view = mart.mart_frames(feeds(spark), CONFIG).view()
+    # invented dashboard requests: all countries (sentinel and NULL), one country, reversed range
+    asked = spark.createDataFrame(
+        [(1, "Todos", None, None), (2, None, dt.date(2021, 1, 1), None), (3, "Syria", None, None),
+         (4, "Canada", dt.date(2021, 1, 3), dt.date(2021, 1, 1))],
+        "request_id bigint, country string, start_date date, end_date date",
+    )
+    kpis = {r["request_id"]: (r["confirmed"], r["recovered"], r["deaths"])
+            for r in requests.batch_kpis(view, asked).collect()}
+    assert kpis == {1: (47, 18, 6), 2: (21, 8, 4), 3: (8, 2, 1), 4: (0, 0, 0)}
+    table = {(r["request_id"], r["country_region"]): r["ordinal"]
+             for r in requests.batch_country_reports(view, asked).collect()}
+    assert table[(3, "Syria")] == 4 and table[(1, "Canada")] == 1 and len(table) == 9
+    series = requests.batch_cumulative_series(view, asked).where("request_id = 2").collect()
+    assert {(r["date"], r["variable"]): r["value"] for r in series}[(D[3], "confirmed_acu")] == 47
