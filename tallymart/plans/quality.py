@@ -17,10 +17,6 @@ from tallymart.plans.mart import Mart, daily_measures, fact_table, region_dimens
 from tallymart.sources.feeds import WideFeed
 
 
-def _feed_table(feed: str) -> str:
-    return f"feed_{feed}"
-
-
 def feed_breaches(feeds: dict[str, WideFeed], config: MartConfig = DEFAULT) -> DataFrame:
     """table_name, rule, violations for the key and name rules of each feed."""
     limit = config.max_name_length
