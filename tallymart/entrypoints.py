@@ -302,8 +302,15 @@ def ingest_on_arrival(spark, folder):
     )
 
 
-def rebuild_when_complete(spark, folder, rebuild=None):
+def rebuild_when_complete(spark, folder):
+    """Watch the delivery listing; rebuild the mart for the newest complete
+    delivery.  The input folder holds no CSV files for the listed deliveries,
+    so the rebuild reads the folder's feed tables in their place."""
     root = _scratch(spark, "watch")
+
+    def rebuild(delivery: str) -> None:
+        mart.build_mart(_feeds(spark, folder), TableStore(spark, f"{root}/mart"), view_name=None)
+
     return watch.rebuild_when_complete(
         spark, _stream_source(folder, "feed_drops"), TableStore(spark, root), f"{root}/_checkpoint", rebuild
     )

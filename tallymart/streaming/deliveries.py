@@ -60,6 +60,23 @@ class DeliveryWatch:
         return self.batches.read("builds", "delivery string")
 
 
+def rebuild_from_csv(spark: SparkSession, incoming_root: str, store: TableStore) -> Callable[[str], None]:
+    """Rebuild callback: read the delivery folder's three CSV feeds and run
+    the full mart build into ``store``.
+
+    ``incoming_root`` is the folder that delivery paths are relative to.
+    """
+    from tallymart.plans.mart import build_mart
+    from tallymart.sources.feeds import read_feed_csvs
+
+    def rebuild(delivery: str) -> None:
+        folder = f"{incoming_root.rstrip('/')}/{delivery}"
+        feeds = read_feed_csvs(spark, {f: f"{folder}/{f}.csv" for f in ("confirmed", "deaths", "recovered")})
+        build_mart(feeds, store)
+
+    return rebuild
+
+
 def rebuild_when_complete(spark: SparkSession, source: str, store: TableStore, checkpoint: str,
                           rebuild: Callable[[str], None] | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:

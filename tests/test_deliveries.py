@@ -59,3 +59,23 @@ def test_stream_builds_newest_complete_once(spark, fresh):
     again = []
     rebuild_when_complete(spark, f"{fresh}/in/*", store, f"{fresh}/ck", rebuild=again.append)
     assert again == []
+
+
+def test_rebuild_reads_the_delivery_csvs(spark, fresh):
+    from tallymart.streaming.deliveries import rebuild_from_csv
+
+    # invented delivery: three small CSV feeds in one folder
+    folder = f"{fresh}/incoming/20220101_000_0000"
+    import os
+
+    os.makedirs(folder)
+    header = "Province/State,Country/Region,Lat,Long,12/30/20,12/31/20\n"
+    for name, rows in {"confirmed": "Ontario,Canada,51.25,-85.25,10,15\n",
+                       "deaths": "Ontario,Canada,51.25,-85.25,1,1\n",
+                       "recovered": "Ontario,Canada,51.25,-85.25,2,4\n"}.items():
+        with open(f"{folder}/{name}.csv", "w", encoding="utf-8") as fh:
+            fh.write(header + rows)
+    store = TableStore(spark, f"{fresh}/mart")
+    rebuild_from_csv(spark, fresh, store)("incoming/20220101_000_0000")
+    got = sorted(tuple(r)[-3:] for r in store.read("f_cases").collect())
+    assert got == [(5, 0, 2), (10, 1, 2)]
