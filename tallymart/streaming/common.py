@@ -23,15 +23,24 @@ class BatchLog:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def write(self, output: str, df: DataFrame, batch_id: int) -> str:
-        """Write one batch's rows of ``output`` and record them."""
+    def write(self, output: str, df: DataFrame, batch_id: int, record: bool = True) -> str:
+        """Write one batch's rows of ``output``; record them unless told not to.
+
+        Unrecorded folders are invisible to readers until :meth:`record`.
+        """
         version = new_version()
         path = f"{self.root}/{output}/batch={batch_id:012d}/{version}"
         df.write.parquet(path)
-        entry = self.spark.createDataFrame([(output, batch_id, version, path)], _LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").json(f"{self.root}/_batches")
+        if record:
+            self.record(batch_id, {output: path})
         return path
 
+    def record(self, batch_id: int, paths: dict[str, str]) -> None:
+        """Record several outputs of one batch with a single log append."""
+        rows = [(o, batch_id, p.rsplit("/", 1)[1], p) for o, p in sorted(paths.items())]
+        entry = self.spark.createDataFrame(rows, _LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").json(f"{self.root}/_batches")
+
     def paths(self, output: str, upto: int | None = None) -> list[str]:
         """Latest folder of each recorded batch of ``output`` (before ``upto``)."""
         try:

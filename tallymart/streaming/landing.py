@@ -67,10 +67,15 @@ class LandingStream:
         spark = rows.sparkSession
         batches = self.log(spark)
         s = unique_locations(SeriesSet(rows, self.axes), relabel_key(self.config))
-        bad = conflicts(s).limit(3).collect()
+        # the batch's place rows are written once, so its source files are
+        # read once however many checks and joins follow
+        staged = spark.read.parquet(
+            batches.write("staged", s.df.withColumn("fingerprint", row_fingerprint()), batch_id, record=False)
+        )
+        bad = conflicts(s.with_df(staged)).limit(3).collect()
         if bad:
             raise DuplicatePlaceError(f"places with two different rows: {[tuple(r) for r in bad]}")
-        batch = s.df.drop(CONFLICT).withColumn("fingerprint", row_fingerprint())
+        batch = staged.drop(CONFLICT)
         prior = batches.read("places", PLACE_SCHEMA, batch_id)
         key = (
             (batch[FEED] == prior[FEED])
@@ -86,14 +91,18 @@ class LandingStream:
         if changed:
             raise DuplicatePlaceError(f"places that arrived again with a different row: {[tuple(r) for r in changed]}")
         new = matched.where(~F.col("_known")).drop("_known", "_same")
-        accepted = spark.read.parquet(batches.write("accepted", new, batch_id))
-        batches.write("places", accepted.select(FEED, PROVINCE, COUNTRY, "fingerprint"), batch_id)
+        written = {"accepted": batches.write("accepted", new, batch_id, record=False)}
+        accepted = spark.read.parquet(written["accepted"])
+        written["places"] = batches.write(
+            "places", accepted.select(FEED, PROVINCE, COUNTRY, "fingerprint"), batch_id, record=False
+        )
         lat, long, _ = repaired_coordinates(self.donors, F.col(FEED) == F.lit(self.config.repair_feed))
         repaired = accepted.withColumns({LAT: lat, LONG: long}).drop("fingerprint")
         landing = landing_rows(SeriesSet(repaired, self.axes), self.config)
-        landing_path = batches.write("landing", landing, batch_id)
-        sums = country_sums(spark.read.parquet(landing_path), self.config)
-        batches.write("sums", sums, batch_id)
+        written["landing"] = batches.write("landing", landing, batch_id, record=False)
+        sums = country_sums(spark.read.parquet(written["landing"]), self.config)
+        written["sums"] = batches.write("sums", sums, batch_id, record=False)
+        batches.record(batch_id, written)
         if self.store is not None:
             all_sums = batches.read("sums", SUMS_SCHEMA, batch_id + 1)
             self.store.replace({TOTALS_TABLE: total_sums(all_sums)})
