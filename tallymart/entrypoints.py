@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymart.config import DEFAULT
 from tallymart.operators.series import FEED
 from tallymart.plans import deliveries, mart, profile, quality, reconcile, reports, requests, snapshots
-from tallymart.plans.landing import build_landing_rows
+from tallymart.operators.calendar import calendar
+from tallymart.plans.landing import build_landing_rows, clean_series
 from tallymart.sources.feeds import read_feed_tables
 from tallymart.sources.store import TableStore, new_version
 from tallymart.streaming import deliveries as watch
@@ -184,14 +185,10 @@ def reconcile_fact_totals(spark, folder):
 
 
 def daily_measures(spark, folder):
-    from tallymart.plans.landing import clean_series
-
     return mart.daily_measures(clean_series(_feeds(spark, folder)))
 
 
 def date_bounds(spark, folder):
-    from tallymart.plans.landing import clean_series
-
     return mart.date_bounds(clean_series(_feeds(spark, folder)))
 
 
@@ -249,9 +246,6 @@ def monthly_country_totals(spark, folder):
 
 
 def days_per_year(spark, folder):
-    from tallymart.plans.landing import clean_series
-    from tallymart.operators.calendar import calendar
-
     return reports.days_per_year(calendar(mart.date_bounds(clean_series(_feeds(spark, folder)))))
 
 

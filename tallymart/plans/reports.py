@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.config import COUNTRY, DEFAULT, MartConfig
-from tallymart.functions.cleaning import format_count
+from tallymart.functions.cleaning import clamp_non_negative, format_count
 from tallymart.operators.numbering import sequence_numbers
 
 # Report column -> view measure, in report column order.
@@ -139,8 +139,6 @@ def monthly_country_totals(fact: DataFrame, region: DataFrame, dates: DataFrame,
     The fact is aggregated to (sk_region, sk_month) before it meets the
     region dimension, so the join sees one row per place and month.
     """
-    from tallymart.functions.cleaning import clamp_non_negative
-
     month = dates.select("sk_date", "sk_month")
     per_place = fact.join(month, "sk_date").groupBy("sk_region", "sk_month").agg(
         *[F.sum(clamp_non_negative(F.col(m))).alias(m) for _, m in config.measures]
@@ -171,8 +169,6 @@ def weekly_country_totals(fact: DataFrame, region: DataFrame, dates: DataFrame,
     As for the monthly totals, the fact is reduced to one row per place and
     week before it meets the region dimension.
     """
-    from tallymart.functions.cleaning import clamp_non_negative
-
     week = dates.select("sk_date", "year", "week_of_year")
     per_place = fact.join(week, "sk_date").groupBy("sk_region", "year", "week_of_year").agg(
         *[F.sum(clamp_non_negative(F.col(m))).alias(m) for _, m in config.measures]
