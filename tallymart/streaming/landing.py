@@ -11,7 +11,7 @@ micro-batch:
   identical row is a repeat and is dropped, a different row for a known
   place fails the job, a new place is accepted;
 * accepted places get the relabel and coordinate repair, and their daily
-  changes are appended as landing rows;
+  changes are appended to the feed's landing table;
 * per-country sums of the batch's landing rows are kept per batch, and the
   totals table is republished as their sum.
 
@@ -27,14 +27,15 @@ from pyspark.sql import functions as F
 from tallymart.config import COUNTRY, DEFAULT, LAT, LONG, PROVINCE, MartConfig
 from tallymart.operators.repair import repaired_coordinates, resolve_donors
 from tallymart.operators.series import CONFLICT, COUNTS, FEED, SeriesSet, conflicts, unique_locations
-from tallymart.plans.landing import landing_rows, relabel_key
+from tallymart.plans.landing import landing_rows, landing_table_name, relabel_key
 from tallymart.sources.feeds import WideFeed, feed_table_path, wide_feed
 from tallymart.streaming.common import BatchLog, run_available
 
 # Registry of accepted places: the key and a SHA-256 fingerprint of the row.
 PLACE_SCHEMA = "feed string, province_state string, country_region string, fingerprint string"
-LANDING_SCHEMA = (
-    "feed string, province_state string, country_region string, lat double, long double, date date, delta bigint"
+# Rows of one feed's landing table.
+FEED_LANDING_SCHEMA = (
+    "province_state string, country_region string, lat double, long double, date date, delta bigint"
 )
 SUMS_SCHEMA = "country_region string, confirmed bigint, recovered bigint, deaths bigint"
 TOTALS_TABLE = "stream_country_totals"
@@ -99,16 +100,33 @@ class LandingStream:
         lat, long, _ = repaired_coordinates(self.donors, F.col(FEED) == F.lit(self.config.repair_feed))
         repaired = accepted.withColumns({LAT: lat, LONG: long}).drop("fingerprint")
         landing = landing_rows(SeriesSet(repaired, self.axes), self.config)
-        written["landing"] = batches.write("landing", landing, batch_id, record=False)
-        sums = country_sums(spark.read.parquet(written["landing"]), self.config)
+        for feed in self.axes:
+            name = landing_table_name(feed)
+            written[name] = batches.write(name, landing.where(F.col(FEED) == F.lit(feed)).drop(FEED), batch_id,
+                                          record=False)
+        sums = country_sums(self.landing_of(spark, [written[landing_table_name(f)] for f in self.axes]), self.config)
         written["sums"] = batches.write("sums", sums, batch_id, record=False)
         batches.record(batch_id, written)
         if self.store is not None:
             all_sums = batches.read("sums", SUMS_SCHEMA, batch_id + 1)
             self.store.replace({TOTALS_TABLE: total_sums(all_sums)})
 
+    def landing_of(self, spark: SparkSession, paths: list[str]) -> DataFrame:
+        """Landing rows (with the feed column) of one batch's per-feed folders."""
+        out = None
+        for feed, path in zip(self.axes, paths):
+            part = spark.read.schema(FEED_LANDING_SCHEMA).parquet(path).select(F.lit(feed).alias(FEED), "*")
+            out = part if out is None else out.unionByName(part)
+        return out
+
     def landing(self, spark: SparkSession) -> DataFrame:
-        return self.log(spark).read("landing", LANDING_SCHEMA)
+        """All appended landing rows of the three landing tables, with the feed."""
+        out = None
+        for feed in self.axes:
+            part = self.log(spark).read(landing_table_name(feed), FEED_LANDING_SCHEMA)
+            part = part.select(F.lit(feed).alias(FEED), "*")
+            out = part if out is None else out.unionByName(part)
+        return out
 
 
 def country_sums(landing: DataFrame, config: MartConfig = DEFAULT) -> DataFrame:
