@@ -17,7 +17,9 @@ SCHEMA = "path string, arrived_at timestamp_ntz, size_bytes bigint"
 def sightings(spark):
     """Invented listing: a complete folder, one complete only 601 s in, one
     missing a feed (with a wrong-case stray), and repeated sightings."""
-    s = lambda sec: T + dt.timedelta(seconds=sec)
+    def s(sec):
+        return T + dt.timedelta(seconds=sec)
+
     rows = [
         ("incoming/20220101_000_0000/confirmed.csv", s(0), 10),
         ("incoming/20220101_000_0000/deaths.csv", s(30), 10),
