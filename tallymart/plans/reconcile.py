@@ -69,10 +69,11 @@ def missing_locations(left: WideFeed, right: WideFeed) -> DataFrame:
     return reconcile_locations(left, right).where(F.col("_merge") != "both")
 
 
-def mismatched_locations(repaired: WideFeed, reference: WideFeed, config: MartConfig = DEFAULT) -> DataFrame:
-    """Places on one side only after relabel and repair of ``repaired``."""
-    left = repair_coordinates(repaired, reference, config).select(*QUAD)
-    return compare_places(left, reference.df.select(*QUAD)).where(F.col("_merge") != "both")
+def mismatched_locations(repaired: WideFeed, donor: WideFeed, config: MartConfig = DEFAULT) -> DataFrame:
+    """Places on one side only: ``repaired`` after relabel and coordinate
+    repair (left) against the donor feed as given (right)."""
+    left = repair_coordinates(repaired, donor, config).select(*QUAD)
+    return compare_places(left, donor.df.select(*QUAD)).where(F.col("_merge") != "both")
 
 
 @F.pandas_udf(StringType())

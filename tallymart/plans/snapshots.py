@@ -1,6 +1,6 @@
 """Snapshot files: read by column name, validate, load the newest valid one.
 
-A delivered snapshot file is a whole replacement of a small reference
+A delivered snapshot file is a whole replacement of a small lookup
 table (``id``, ``name``).  Its lines arrive as rows tagged with the file
 name; a greater file name is a newer snapshot.  A file may replace the
 table only when every id is present and unique within it and every name
