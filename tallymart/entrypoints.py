@@ -67,43 +67,53 @@ def _view(spark, folder) -> DataFrame:
 # ---- feeds and long series -------------------------------------------------
 
 def read_wide_feeds(spark, folder):
+    """Each feed's day columns with their table position and date, bound by header name."""
     return profile.header_map(spark, _feeds(spark, folder))
 
 
 def profile_feeds(spark, folder):
+    """Per feed: row count, column count and names, number of days and day range."""
     raw = {f: _table(spark, folder, f"feed_{f}") for f in DEFAULT.feeds}
     return profile.profile_feeds(_feeds(spark, folder), raw)
 
 
 def count_locations(spark, folder):
+    """Per feed: distinct (country, province) pairs, a NULL province counting as a value."""
     return profile.count_locations(_feeds(spark, folder))
 
 
 def approx_count_locations(spark, folder):
+    """Per feed: HyperLogLog estimate of the distinct places, for very large feeds."""
     return profile.approx_count_locations(_feeds(spark, folder))
 
 
 def wide_to_long(spark, folder):
+    """One row per feed row and day column, empty cells kept as NULL."""
     return profile.wide_to_long(_feeds(spark, folder))
 
 
 def signed_delta(spark, folder):
+    """Daily change of each place's count with downward revisions kept negative."""
     return profile.signed_delta(_feeds(spark, folder))
 
 
 def first_observations(spark, folder):
+    """Each distinct feed row's first-day date and count."""
     return profile.first_observations(_feeds(spark, folder))
 
 
 def downward_revisions(spark, folder):
+    """Per feed and place with a negative change: how often, and how much clipping adds."""
     return profile.downward_revisions(_feeds(spark, folder))
 
 
 def reporting_gaps(spark, folder):
+    """Per feed and place with an empty cell: gaps and lateness of the last report."""
     return profile.reporting_gaps(_feeds(spark, folder))
 
 
 def export_long_series(spark, folder):
+    """Write each feed's long series (counts and signed changes) as CSV and read it back."""
     paths = profile.export_long_series(_feeds(spark, folder), _scratch(spark, "export"))
     return profile.read_exported(spark, paths)
 
@@ -111,185 +121,226 @@ def export_long_series(spark, folder):
 # ---- place repair and reconciliation --------------------------------------
 
 def relabel_country(spark, folder):
+    """Distinct recovered rows with the country reported as a whole relabelled."""
     feeds = _feeds(spark, folder)
     return reconcile.relabel_country(feeds["recovered"], DEFAULT.relabel_country("recovered"))
 
 
 def repair_coordinates(spark, folder):
+    """Distinct recovered rows with drifting coordinates copied from the deaths feed."""
     feeds = _feeds(spark, folder)
     return reconcile.repair_coordinates(feeds["recovered"], feeds["deaths"])
 
 
 def reconcile_locations(spark, folder):
+    """All places of raw recovered and confirmed, labelled by the side they appear on."""
     feeds = _feeds(spark, folder)
     return reconcile.reconcile_locations(feeds["recovered"], feeds["confirmed"])
 
 
 def missing_locations(spark, folder):
+    """Places found in only one of raw recovered and confirmed."""
     feeds = _feeds(spark, folder)
     return reconcile.missing_locations(feeds["recovered"], feeds["confirmed"])
 
 
 def mismatched_locations(spark, folder):
+    """Places on one side only of repaired recovered versus deaths."""
     feeds = _feeds(spark, folder)
     return reconcile.mismatched_locations(feeds["recovered"], feeds["deaths"])
 
 
 def name_variants(spark, folder):
+    """Place names that differ across feeds only in case, surrounding space or Unicode form."""
     return reconcile.name_variants(_feeds(spark, folder))
 
 
 def region_fanout(spark, folder):
+    """Places with more than one coordinate pair across the feeds."""
     return reconcile.region_fanout(_feeds(spark, folder))
 
 
 def unknown_merge(spark, folder):
+    """Countries whose NULL-province and 'Unknown' rows merge under the unknown label."""
     return reconcile.unknown_merge(_feeds(spark, folder))
 
 
 def check_constraints(spark, folder):
+    """Breach counts of the key, not-null and length rules of a load."""
     return quality.check_constraints(_feeds(spark, folder))
 
 
 # ---- mart build -------------------------------------------------------------
 
 def build_landing(spark, folder):
+    """Validate and publish the three landing tables; return their rows."""
     m = mart.build_mart(_feeds(spark, folder), _store(spark), tables=mart.LANDING_TABLES, view_name=None)
     return m.landing.select(*[FEED, "province_state", "country_region", "lat", "long", "date", "delta"])
 
 
 def build_region_dim(spark, folder):
+    """Validate and publish the region dimension; return it."""
     return mart.build_mart(_feeds(spark, folder), _store(spark), tables=(mart.REGION_TABLE,), view_name=None).region
 
 
 def build_date_dim(spark, folder):
+    """Publish the gap-free calendar over the landing dates; return it."""
     return mart.build_mart(_feeds(spark, folder), _store(spark), tables=(mart.DATE_TABLE,), view_name=None).dates
 
 
 def build_fact(spark, folder):
+    """Validate and publish the daily fact table; return it."""
     return mart.build_mart(_feeds(spark, folder), _store(spark), tables=(mart.FACT_TABLE,), view_name=None).fact
 
 
 def build_mart(spark, folder):
+    """Full validated rebuild of all mart tables; return the star view."""
     return mart.build_mart(_feeds(spark, folder), _store(spark)).view()
 
 
 def build_fact_keep_conflicts(spark, folder):
+    """Fact without coordinate repair, keeping one row per matching region row."""
     m = mart.mart_frames(_feeds(spark, folder), repair=False, on_conflict="keep")
     return m.fact
 
 
 def reconcile_fact_totals(spark, folder):
+    """After a build, landing, fact and view totals per measure and whether they agree."""
     m = mart.build_mart(_feeds(spark, folder), _store(spark))
     return quality.reconcile_fact_totals(m)
 
 
 def daily_measures(spark, folder):
+    """Per date and place: the three feeds' daily changes side by side."""
     return mart.daily_measures(clean_series(_feeds(spark, folder)))
 
 
 def date_bounds(spark, folder):
+    """Earliest and latest landing date."""
     return mart.date_bounds(clean_series(_feeds(spark, folder)))
 
 
 def star_view(spark, folder):
+    """The star view over the mart built from the feeds."""
     return _view(spark, folder)
 
 
 # ---- reports ----------------------------------------------------------------
 
 def country_totals(spark, folder):
+    """Per country: totals of the standard date range straight from the landing rows."""
     rows = build_landing_rows(_feeds(spark, folder))
     return reports.landing_country_totals(reports.filter_date_range(rows, REPORT_START, REPORT_END))
 
 
 def country_report(spark, folder):
+    """The dashboard's country table for the standard request."""
     return reports.country_report(_view(spark, folder), REPORT_START, REPORT_END, REPORT_COUNTRY)
 
 
 def kpi_totals(spark, folder):
+    """Headline totals of the standard request, with display text."""
     return reports.kpi_totals(country_report(spark, folder))
 
 
 def cumulative_series(spark, folder):
+    """Trend line of the standard request: running totals over all history, cut to the range."""
     return reports.cumulative_series(_view(spark, folder), REPORT_START, REPORT_END, REPORT_COUNTRY)
 
 
 def daily_totals(spark, folder):
+    """Per date: the three measures summed over all places."""
     return reports.daily_totals(_view(spark, folder))
 
 
 def running_totals(spark, folder):
+    """Per date: running totals of the daily sums."""
     return reports.running_totals(reports.daily_totals(_view(spark, folder)))
 
 
 def distinct_countries(spark, folder):
+    """Countries a dashboard user can filter on."""
     return reports.distinct_countries(_view(spark, folder))
 
 
 def preview_rows(spark, folder):
+    """The first rows of the star view in date, country, province order."""
     return reports.preview_rows(_view(spark, folder), PREVIEW_ROWS)
 
 
 def view_slice(spark, folder):
+    """Star-view rows of one country in the standard date range."""
     m = mart.mart_frames(_feeds(spark, folder))
     return reports.filter_country(m.view(REPORT_START, REPORT_END), SLICE_COUNTRY)
 
 
 def country_daily(spark, folder):
+    """Per country and date: the three measures summed over its places."""
     return reports.country_daily(_view(spark, folder))
 
 
 def monthly_country_totals(spark, folder):
+    """Per country and month: measure totals through the calendar dimension."""
     m = mart.mart_frames(_feeds(spark, folder))
     return reports.monthly_country_totals(m.fact, m.region, m.dates)
 
 
 def days_per_year(spark, folder):
+    """Distinct calendar days per year of the calendar built from the landing dates."""
     return reports.days_per_year(calendar(mart.date_bounds(clean_series(_feeds(spark, folder)))))
 
 
 def weekly_country_totals(spark, folder):
+    """Per country and Sunday-started week: measure totals through the calendar dimension."""
     m = mart.mart_frames(_feeds(spark, folder))
     return reports.weekly_country_totals(m.fact, m.region, m.dates)
 
 
 def batch_country_reports(spark, folder):
+    """The country table of every logged dashboard request, in one job."""
     return requests.batch_country_reports(_view(spark, folder), _table(spark, folder, "report_requests"))
 
 
 def batch_kpis(spark, folder):
+    """Headline totals of every logged dashboard request, 0 when it selects nothing."""
     return requests.batch_kpis(_view(spark, folder), _table(spark, folder, "report_requests"))
 
 
 def batch_cumulative_series(spark, folder):
+    """The trend line of every logged dashboard request."""
     return requests.batch_cumulative_series(_view(spark, folder), _table(spark, folder, "report_requests"))
 
 
 # ---- snapshots and deliveries ----------------------------------------------
 
 def read_snapshot_files(spark, folder):
+    """Delivered snapshot lines with the mapped columns kept by name."""
     return snapshots.snapshot_lines(_table(spark, folder, "roster_drops"))
 
 
 def snapshot_load_log(spark, folder):
+    """Per snapshot file: line count, rule breaches, acceptance and the newest valid file."""
     return snapshots.load_log(_table(spark, folder, "roster_drops"))
 
 
 def refresh_snapshot(spark, folder):
+    """Replace the snapshot table with the newest valid file in one commit."""
     store = TableStore(spark, _scratch(spark, "snapshot"))
     return snapshots.refresh_snapshot(_table(spark, folder, "roster_drops"), store)
 
 
 def late_snapshot_files(spark, folder):
+    """Snapshot files that landed after a newer file had already landed."""
     return snapshots.late_snapshot_files(_table(spark, folder, "roster_drops"))
 
 
 def delivery_timeouts(spark, folder):
+    """Per delivery folder: first file, last required file, missing feeds and timeout flag."""
     return deliveries.delivery_timeouts(_table(spark, folder, "feed_drops"))
 
 
 def ingest_on_arrival(spark, folder):
+    """Stream snapshot lines and keep the snapshot table at the newest valid file."""
     root = _scratch(spark, "ingest")
     return ingest.ingest_on_arrival(
         spark, _stream_source(folder, "roster_drops"), TableStore(spark, root), f"{root}/_checkpoint"
@@ -311,6 +362,7 @@ def rebuild_when_complete(spark, folder):
 
 
 def stream_landing(spark, folder):
+    """Streaming landing build: feed rows become daily-change landing rows as they arrive."""
     root = _scratch(spark, "stream-landing")
     templates = landing_stream.templates_from_tables(spark, folder)
     sources = {f: _stream_source(folder, f"feed_{f}") for f in DEFAULT.feeds}
@@ -319,6 +371,7 @@ def stream_landing(spark, folder):
 
 
 def stream_country_totals(spark, folder):
+    """Per-country totals kept up to date while feed rows stream in."""
     root = _scratch(spark, "stream-totals")
     store = TableStore(spark, root)
     templates = landing_stream.templates_from_tables(spark, folder)
