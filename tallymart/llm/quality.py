@@ -7,12 +7,10 @@ effect of leaving a rule out, is bit arithmetic over the ledger and needs no tex
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymart.llm.common import let, read_table, text_of, words_of
+from tallymart.llm.common import keyed, let, read_table, stored, text_of, words_of
 
 #: Words in a window that counts as a repeated passage.
 WINDOW = 5
@@ -34,58 +32,44 @@ POLICIES: dict[str, list[str]] = {
 }
 
 
-def _repeated_words(words: Column) -> Column:
-    """Number of words that lie in a window found twice or more in the text.
-
-    Windows are compared by 64-bit hashes.  Most texts repeat none, which the
-    number of distinct hashes shows without a sort.
-    """
-
-    def covered(hashes: Column) -> Column:
-        def repeats(pairs: Column) -> Column:
-            hash_at = lambda k: F.get(pairs, k)["h"]
-            twice = F.filter(pairs, lambda p, k: (hash_at(k - 1) == p["h"]) | (hash_at(k + 1) == p["h"]))
-            return F.sort_array(F.transform(twice, lambda p: p["i"]))
-
-        places = let(F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i")))), repeats)
-        start = F.struct(F.lit(0).alias("n"), F.lit(-WINDOW).alias("last"))
-        return F.aggregate(
-            places, start,
-            lambda s, i: F.struct((s["n"] + F.least(F.lit(WINDOW), i - s["last"])).alias("n"), i.alias("last")),
-            lambda s: s["n"],
-        )
+def _repeating_windows(words: Column) -> Column:
+    """Hashes of all windows of words if one of them occurs twice, null otherwise."""
 
     def windows(h: Column) -> Column:
         at = lambda i: F.xxhash64(*[F.get(h, i + k) for k in range(WINDOW)])
         return F.transform(F.sequence(F.lit(0), F.size(h) - WINDOW), at)
 
-    count = let(
-        let(F.transform(words, lambda w: F.xxhash64(w)), windows),
-        lambda g: F.when(F.size(F.array_distinct(g)) == F.size(g), 0).otherwise(covered(g)),
-    )
-    return F.when(F.size(words) > WINDOW, count).otherwise(0).cast("long")
-
+    hashes = let(F.transform(words, lambda w: F.xxhash64(w)), windows)
+    return F.when(F.size(words) > WINDOW, let(hashes, lambda g: F.when(F.size(F.array_distinct(g)) < F.size(g), g)))
 
-def measure(docs: DataFrame, text: Column | None = None) -> DataFrame:
-    """``docs`` without its text and with the measurements that the rules use."""
-    t = text_of() if text is None else text
 
-    def measured(words: Column) -> Column:
-        return F.struct(
-            F.size(words).cast("long").alias("n_words"),
-            F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
-            _repeated_words(words).alias("n_repeat_words"),
-        )
+def count_repeated_words(windows: DataFrame) -> DataFrame:
+    """``row_key`` and ``n_repeat_words``: words that lie in a window found twice or more in its text.
 
-    lines = F.filter(F.split(t, "\n"), lambda x: x.rlike("[^\\x20\\x09-\\x0D]"))
-    counts = let(lines, lambda x: F.struct(
+    ``windows`` has ``row_key`` and the hashes in ``windows``.  One exchange by text serves both the
+    search for equal windows and the walk along the text, which counts words of overlapping windows once.
+    """
+    spread = windows.select("row_key", F.posexplode("windows").alias("i", "h")).repartition("row_key")
+    twice = spread.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("row_key", "h"))).where("n > 1")
+    last = F.lag("i", 1, -WINDOW).over(Window.partitionBy("row_key").orderBy("i"))
+    return twice.select("row_key", F.least(F.lit(WINDOW), F.col("i") - last).alias("new")).groupBy("row_key").agg(F.sum("new").alias("n_repeat_words"))
+
+
+def measure(docs: DataFrame, *keep: str) -> DataFrame:
+    """Measurements that the rules use, per ``row_key`` of ``docs``, with the columns to ``keep``."""
+    text = text_of()
+    per_words = let(words_of(text), lambda words: F.struct(
+        F.size(words).cast("long").alias("n_words"), F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+        _repeating_windows(words).alias("windows")))
+    lines = F.filter(F.split(text, "\n"), lambda x: x.rlike("[^\\x20\\x09-\\x0D]"))
+    per_lines = let(lines, lambda x: F.struct(
         F.size(x).cast("long").alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines")))
-    rest = [c for c in docs.columns if c not in ("text", "_words", "_lines")]
-    return docs.select(
-        *[F.col(f"`{c}`") for c in rest], let(words_of(t), measured).alias("_words"), counts.alias("_lines"),
-        F.regexp_count(t, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
-        F.regexp_count(t, F.lit("!")).cast("long").alias("n_exclamations"),
-    ).select(*[F.col(f"`{c}`") for c in rest], "_words.*", "_lines.*", "n_symbols", "n_exclamations")
+    measured = stored(docs.select(
+        "row_key", *keep, per_words.alias("w"), per_lines.alias("l"), F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
+        F.regexp_count(text, F.lit("!")).cast("long").alias("n_exclamations"),
+    ).select("row_key", *keep, "w.*", "l.*", "n_symbols", "n_exclamations"), "measurements")
+    repeated = count_repeated_words(measured.where("windows is not null"))
+    return measured.drop("windows").join(repeated, "row_key", "left").fillna(0, ["n_repeat_words"])
 
 
 def write_ledger(measured: DataFrame) -> DataFrame:
@@ -128,19 +112,15 @@ def ablate(ledger: DataFrame, policy: str) -> DataFrame:
 
 def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Measurements, failed rules and verdict of every document under policy v1."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return write_ledger(measure(docs)).select(
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", F.monotonically_increasing_id().alias("row_key"))
+    return write_ledger(measure(docs, "doc_id")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (~passes("base")).alias("base_failed"), (passes("base") & passes("v1")).alias("kept"), "fail_bits",
     )
 
 
 def keep_good(docs: DataFrame, policy: str = "v1") -> DataFrame:
-    """The documents that fail no rule of the policy, with their own columns.
-
-    The documents are nested while they are measured, so that no column of theirs
-    can clash with a measurement.
-    """
-    nested = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"))
-    text = F.coalesce(F.col("_doc.text"), F.lit(""))
-    return write_ledger(measure(nested, text)).where(passes(policy)).select("_doc.*")
+    """The documents that fail no rule of the policy, with their own columns."""
+    rows = keyed(docs, "documents")
+    good = write_ledger(measure(rows)).where(passes(policy)).select("row_key")
+    return rows.join(good, "row_key", "left_semi").drop("row_key")

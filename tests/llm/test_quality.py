@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from tallymart.llm import quality
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -31,7 +33,7 @@ def test_measurements_match_brute_force(spark, data_root):
     given = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("doc_id", "text")
     for docs in (made, given):
         texts = dict(docs.collect())
-        got = quality.measure(docs).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+        got = quality.measure(docs.withColumn("row_key", F.monotonically_increasing_id()), "doc_id").select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
         assert {r[0]: tuple(r[1:]) for r in got.collect()} == {i: brute(t) for i, t in texts.items()}
 
 
