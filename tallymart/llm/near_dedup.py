@@ -8,8 +8,8 @@ probability equal to their weighted Jaccard similarity.  The number of darts tha
 have to be thrown hardly depends on the length of the text.
 
 Documents that agree in a whole band of coordinates become candidates.  Each one is
-compared with one pivot per band, not with all others, and pivots change from band to
-band and from round to round until no round links anything new.  Signatures decide clear
+compared with the pivots of its bands, not with all others, and pivots change from turn to
+turn until none links anything new.  Signatures decide clear
 cases; pairs close to the least similarity are compared by their shingles.
 """
 
@@ -34,6 +34,8 @@ SIMILARITY = 0.8
 DOUBT = 0.07
 #: Coordinates of a signature; the first BANDS * ROWS of them form the bands.
 COORDINATES, BANDS, ROWS = 512, 40, 8
+#: Turns of pivots at least, the turn from which bands choose apart, and keys few enough to be sent to every task.
+TURNS, APART, FEW = 3, 2, 1_000_000
 #: Darts thrown per coordinate, and what a coordinate without one holds.
 DARTS, EMPTY = 3, np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -128,9 +130,11 @@ def link_to_pivots(prints: DataFrame, members: DataFrame, turn: int) -> DataFram
     """Pairs (``row_key``, ``pivot``) with their estimated ``similarity``, those far below the least one left out.
 
     ``members`` has ``band``, ``row_key`` and ``label``.  Bands whose members share one label have
-    nothing left to link.  The others elect a pivot by a hash that differs by band and turn.
+    nothing left to link.  The others elect the member with the smallest hash, which changes by turn.
+    Documents that share many bands thus mostly meet the same pivot and are compared once.  From
+    turn ``APART`` on, each band has a hash of its own, so the few left over meet many pivots.
     """
-    lot = F.struct(F.xxhash64("row_key", "band", F.lit(turn)), "row_key")
+    lot = F.struct(F.xxhash64("row_key", F.lit(turn), F.col("band") if turn >= APART else F.lit(0)), "row_key")
     pivots = members.groupBy("band").agg(F.min(lot)["row_key"].alias("pivot"), F.min("label").alias("low"), F.max("label").alias("high"), F.min_by("label", lot).alias("pivot_label"))
     pairs = members.join(pivots.where("low < high"), "band").where("label != pivot_label").select("row_key", "pivot").distinct()
     left = pairs.join(prints.select("row_key", "print"), "row_key")
@@ -157,7 +161,9 @@ def _overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def compare_exactly(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The ``pairs`` (``row_key``, ``pivot``) whose texts reach the least similarity."""
-    wanted = pairs.select("row_key").union(pairs.select("pivot")).distinct()
+    wanted = stored(pairs.select("row_key").union(pairs.select("pivot")).distinct(), "doubtful")
+    if wanted.count() <= FEW:
+        wanted = F.broadcast(wanted)
     cells = stored(docs.select("row_key", "text").join(wanted, "row_key", "left_semi").mapInArrow(_cells, "row_key long, cells binary"), "cells")
     both = pairs.join(cells, "row_key").join(cells.select(F.col("row_key").alias("pivot"), F.col("cells").alias("pivot_cells")), "pivot")
     compared = both.select("row_key", "pivot", "cells", "pivot_cells").mapInArrow(_overlap, "row_key long, pivot long, similarity double")
@@ -211,9 +217,11 @@ def find_classes(docs: DataFrame) -> DataFrame:
         sure = F.col("similarity") >= SIMILARITY + DOUBT
         doubts.append(pairs.where(~sure).select("row_key", "pivot"))
         links = pairs.where(sure).select("row_key", "pivot")
-        if not links.take(1):
+        turn += 1
+        if links.take(1):
+            labels = stored(spread_labels(labels, links), "labels")
+        elif turn >= TURNS or not pairs.take(1):
             break
-        labels, turn = stored(spread_labels(labels, links), "labels"), turn + 1
     label_of = lambda key: labels.select(F.col("row_key").alias(key), F.col("label").alias(f"{key}_label"))
     open_pairs = reduce(DataFrame.union, doubts).distinct().join(label_of("row_key"), "row_key").join(label_of("pivot"), "pivot")
     open_pairs = stored(open_pairs.where("row_key_label != pivot_label").select("row_key", "pivot"), "open-pairs")
