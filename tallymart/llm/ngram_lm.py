@@ -27,10 +27,11 @@ from tallymart.llm.toxicity import remainder
 CLASSES = 16
 #: Steps per doubling when probabilities are grouped for fitting, and the steps in all.
 FINE, STEPS = 4, 250
+#: Bytes of text in a block; its tokens take about ten times as much memory.
+BLOCK_BYTES = 12 << 20
 #: One block in this many serves to fit the weights.
 FIT_ON = 16
 
-_END = np.uint64(xxhash.xxh3_64_intdigest(b""))
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -38,20 +39,25 @@ class Block:
     """Tokens of a block's documents: words with A-Z in lower case, and an end after each document."""
 
     def __init__(self, texts: list[bytes]):
-        words = [t.lower().split() for t in texts]
-        self.sizes = np.array([len(w) + 1 for w in words], np.int64)
-        self.doc = np.repeat(np.arange(len(texts)), self.sizes)
-        keys = np.empty(int(self.sizes.sum()), np.uint64)
-        at = 0
-        for w in words:
-            keys[at:at + len(w)] = np.fromiter(map(xxhash.xxh3_64_intdigest, w), np.uint64, len(w))
-            keys[at + len(w)] = _END
-            at += len(w) + 1
+        hashed = []
+        for text in texts:
+            words = text.lower().split()
+            hashed.append(np.fromiter(map(xxhash.xxh3_64_intdigest, [*words, b""]), np.uint64, len(words) + 1))
+        self.sizes = np.array([len(h) for h in hashed], np.int64)
+        self.doc = np.repeat(np.arange(len(texts), dtype=np.int32), self.sizes)
+        keys = np.concatenate(hashed)
+        del hashed
         before = np.roll(keys, 1)  # the word before a document's first one is an end
         pairs = (before * _A ^ keys) * _B
         pairs ^= pairs >> np.uint64(29)
-        self.words, self.word = np.unique(keys, return_inverse=True)
-        self.pairs, self.pair = np.unique(pairs * _A, return_inverse=True)
+        self.words, self.word = _distinct(keys)
+        self.pairs, self.pair = _distinct(pairs * _A)
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys, and the place among them of every key."""
+    found, place = np.unique(keys, return_inverse=True)
+    return found, place.astype(np.int32)
 
 
 def _cuts(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -131,7 +137,7 @@ def _events(docs: pa.Table, answers: pa.Table, tokens: int) -> pa.Table:
     word, context, pair = _counts(block, answers)
 
     def own(place: np.ndarray) -> np.ndarray:
-        _, at, n = np.unique(block.doc << 32 | place, return_inverse=True, return_counts=True)
+        _, at, n = np.unique(block.doc.astype(np.int64) << 32 | place, return_inverse=True, return_counts=True)
         return n[at]
 
     own_word = own(block.word)
@@ -181,7 +187,7 @@ def score(docs: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens that occur in training),
     ``train_tokens``, ``base_score`` (words alone, each count raised by one) and ``score``.
     """
-    docs, blocks = in_blocks(docs.withColumn("text", text_of()))
+    docs, blocks = in_blocks(docs.withColumn("text", text_of()), BLOCK_BYTES)
     answers = count(docs, blocks)
     row = answers.agg(F.sum("tokens").alias("tokens"), F.sum("types").alias("types"), F.min("block").alias("first")).first()
     tokens, types = row["tokens"] or 0, row["types"] or 0

@@ -33,35 +33,45 @@ END = 2
 #: Ids in a sequence, and sequences in a record batch.
 LENGTH, ROWS = 2048, 256
 #: Words whose ids a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 1_200_000
 
-#: White space next to a space; elsewhere a text may be cut before a space without changing its ids.
-_RUN = re.compile(r"\s | \s")
+#: Marks that the tokenizer splits off a word that they end.
+MARKS = ".,;:!?"
 
 
 class WordEncoder:
     """Encodes texts by their words, each of which the tokenizer sees once.
 
     The tokenizer splits words off before it merges bytes, so the ids of a text are
-    those of its words.  Texts with runs of blanks are encoded as a whole.
+    those of its words.  Texts with a space next to other white space are encoded as a whole.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
         self.kind = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+        self.known: dict[str, bytes] = {}
+        self.blank: set[str] = set()
+        self.marks = dict(zip(MARKS, self._ids(list(MARKS))))
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.kind).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        parts = [[text] if _RUN.search(text) else text.split(" ") for text in texts]
-        new = list(set().union(*(p[1:] for p in parts)) - self.known.keys())
-        if len(self.known) + len(new) > REMEMBERED:
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of words with a space before them."""
+        if len(self.known) + len(words) > REMEMBERED:
             self.known.clear()
-            new = list(set().union(*(p[1:] for p in parts)))
-        self.known.update(zip(new, self._ids([f" {w}" for w in new])))
+        new = words - self.known.keys()
+        ended = {w for w in new if w[-1:] in self.marks and w[-2:-1].isalpha()}
+        stems = list((new - ended | {w[:-1] for w in ended}) - self.known.keys())
+        self.known.update(zip(stems, self._ids([f" {w}" for w in stems])))
+        self.known.update([(w, self.known[w[:-1]] + self.marks[w[-1]]) for w in ended])
+        self.blank.update(w for w in new if not w or w[0].isspace() or w[-1].isspace())
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        parts = [text.split(" ") for text in texts]
+        self._learn(set().union(*parts))
+        parts = [p if self.blank.isdisjoint(p) else [t] for t, p in zip(texts, parts)]
         firsts = self._ids([p[0] for p in parts])
         return [np.frombuffer(first + b"".join(map(self.known.__getitem__, p[1:])), self.kind) for first, p in zip(firsts, parts)]
 
