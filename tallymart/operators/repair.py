@@ -62,8 +62,8 @@ def donor_pairs(donor: DataFrame, rules: tuple[RepairRule, ...]) -> DataFrame:
     )
 
 
-def resolve_donors(donor: DataFrame, rules: tuple[RepairRule, ...]) -> list[Donor]:
-    """Donor coordinates per rule; raises :class:`DonorConflictError`.
+def resolve_donors(donor: DataFrame, rules: tuple[RepairRule, ...], skip_conflicts: bool = False) -> list[Donor]:
+    """Donor coordinates per rule; raises :class:`DonorConflictError`, or skips the rule.
 
     The result is bounded by the number of rules.
     """
@@ -71,6 +71,8 @@ def resolve_donors(donor: DataFrame, rules: tuple[RepairRule, ...]) -> list[Dono
     donors = []
     for row in sorted(rows, key=lambda r: r["rule"]):
         rule = rules[row["rule"]]
+        if row["n_pairs"] > 1 and skip_conflicts:
+            continue
         if row["n_pairs"] > 1:
             raise DonorConflictError(
                 f"repair rule {rule.column} = {rule.value!r} has {row['n_pairs']} different donor coordinates"

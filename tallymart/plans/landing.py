@@ -65,7 +65,7 @@ def clean_series(feeds: dict[str, WideFeed], config: MartConfig = DEFAULT, *,
         if check:
             s = fail_on_conflicts(s)
     if repair and config.repair_rules and config.repair_feed in feeds and config.donor_feed in feeds:
-        donors = resolve_donors(feeds[config.donor_feed].df, config.repair_rules)
+        donors = resolve_donors(feeds[config.donor_feed].df, config.repair_rules, skip_conflicts=lenient)
         applies = F.col(FEED) == F.lit(config.repair_feed)
         lat, long, _ = repaired_coordinates(donors, applies)
         s = s.with_df(s.df.withColumns({LAT: lat, LONG: long}))

@@ -16,7 +16,7 @@ reuse, and the range exchange that numbers the region dimension.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -264,6 +264,10 @@ def build_mart(feeds: dict[str, WideFeed], store: TableStore, config: MartConfig
     the star view is registered as a temporary view.
     """
     spark = store.spark
+    if FACT_TABLE in tables:
+        tables = (*tables, REGION_TABLE)  # a fact's region keys hold only with the regions of its build
+    elif REGION_TABLE in tables:
+        on_conflict = "keep"  # several coordinates of a place matter only once facts point to it
     work = checkpoint_root(spark, fallback=f"{store.root}/_work")
     s = clean_series(feeds, config, repair=repair, check=False)
     s = s.with_df(materialize(s.df, "series", work))
@@ -279,7 +283,7 @@ def build_mart(feeds: dict[str, WideFeed], store: TableStore, config: MartConfig
 
     version = new_version()
     staged: dict[str, str] = {}
-    if REGION_TABLE in tables or FACT_TABLE in tables:
+    if REGION_TABLE in tables:
         region = materialize(region_dimension(s, config, on_conflict), "region", work)
         rb = region_breaches(region, config).first()
         region = region.select(*REGION_COLUMNS)
@@ -295,8 +299,7 @@ def build_mart(feeds: dict[str, WideFeed], store: TableStore, config: MartConfig
                 raise MartValidationError(
                     f"fact rows with NULL measures: {fb['null_measure']}, with missing keys: {fb['missing_key']}"
                 )
-        if REGION_TABLE in tables:
-            staged[REGION_TABLE] = store.stage(REGION_TABLE, conform(region, schemas.REGION), version)
+        staged[REGION_TABLE] = store.stage(REGION_TABLE, conform(region, schemas.REGION), version)
     for feed in config.feeds:
         name = landing_table_name(feed)
         if feed in s.axes and name in tables:
@@ -307,14 +310,21 @@ def build_mart(feeds: dict[str, WideFeed], store: TableStore, config: MartConfig
         staged[DATE_TABLE] = store.stage(DATE_TABLE, dates, version)
     store.commit(staged, version)
     mart = published_mart(store, config)
+    if REGION_TABLE in tables and FACT_TABLE not in tables:
+        return replace(mart, region=spark.read.parquet(staged[REGION_TABLE]), fact=None)
     if view_name and all(t is not None for t in (mart.region, mart.dates, mart.fact)):
         mart.view().createOrReplaceTempView(view_name)
     return mart
 
 
 def published_mart(store: TableStore, config: MartConfig = DEFAULT) -> Mart:
-    """The mart as last published in ``store`` (tables not built are None)."""
+    """The mart as last published in ``store`` (tables not built are None).
+
+    Regions come from the build that published the fact, since its keys fit no other.
+    """
     paths = store.current()
+    if FACT_TABLE in paths:
+        paths[REGION_TABLE] = store.published_with(FACT_TABLE)[REGION_TABLE]
     spark = store.spark
 
     def table(name):

@@ -163,15 +163,14 @@ def landing_country_totals(landing: DataFrame, config: MartConfig = DEFAULT) ->
 
 def weekly_country_totals(fact: DataFrame, region: DataFrame, dates: DataFrame,
                           config: MartConfig = DEFAULT) -> DataFrame:
-    """Per (country, year, Sunday-started week): daily measures (negatives as
-    0) summed, through the calendar dimension's week_of_year.
+    """Per country and calendar week, named by its Sunday: daily measures (negatives as 0) summed.
 
     As for the monthly totals, the fact is reduced to one row per place and
     week before it meets the region dimension.
     """
-    week = dates.select("sk_date", "year", "week_of_year")
-    per_place = fact.join(week, "sk_date").groupBy("sk_region", "year", "week_of_year").agg(
+    week = dates.select("sk_date", F.date_sub("date", F.dayofweek("date") - 1).alias("week_start"))
+    per_place = fact.join(week, "sk_date").groupBy("sk_region", "week_start").agg(
         *[F.sum(clamp_non_negative(F.col(m))).alias(m) for _, m in config.measures]
     )
     joined = per_place.join(region.select("sk_region", COUNTRY), "sk_region")
-    return joined.groupBy(COUNTRY, "year", "week_of_year").agg(*_sums())
+    return joined.groupBy(COUNTRY, "week_start").agg(*_sums())

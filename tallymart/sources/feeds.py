@@ -83,13 +83,7 @@ def wide_feed(name: str, df: DataFrame) -> WideFeed:
     wanted = {PROVINCE: "string", COUNTRY: "string", LAT: "double", LONG: "double"}
     if all(types[c] == t for c, t in wanted.items()) and all(types[c] == "bigint" for _, c in days):
         return WideFeed(name, df, tuple(c for _, c in days), tuple(d for d, _ in days))
-    typed = df.selectExpr(
-        f"CAST({PROVINCE} AS string) AS {PROVINCE}",
-        f"CAST({COUNTRY} AS string) AS {COUNTRY}",
-        f"CAST({LAT} AS double) AS {LAT}",
-        f"CAST(`{LONG}` AS double) AS `{LONG}`",
-        *[f"CAST(`{c}` AS bigint) AS `{c}`" for _, c in days],
-    )
+    typed = df.selectExpr(*[f"CAST(`{c}` AS {wanted.get(c, 'bigint')}) AS `{c}`" for c in df.columns])
     return WideFeed(name, typed, tuple(c for _, c in days), tuple(d for d, _ in days))
 
 

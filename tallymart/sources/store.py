@@ -56,12 +56,19 @@ class TableStore:
         self.commit(paths, version)
         return paths
 
+    def _manifest(self) -> DataFrame:
+        return self.spark.read.schema("version string, table string, path string").json(f"{self.root}/{MANIFEST}")
+
+    def published_with(self, table: str) -> dict[str, str]:
+        """Folders of all tables that the newest build of ``table`` published."""
+        m = self._manifest()
+        newest = m.where(F.col("table") == table).agg(F.max("version")).first()[0]
+        return {r["table"]: r["path"] for r in m.where(F.col("version") == newest).collect()}
+
     def current(self) -> dict[str, str]:
         """Published folder of each table (from the newest build naming it)."""
         try:
-            m = self.spark.read.schema("version string, table string, path string").json(
-                f"{self.root}/{MANIFEST}"
-            )
+            m = self._manifest()
             rows = m.groupBy("table").agg(F.max_by("path", "version").alias("path")).collect()
         except Exception as exc:  # no manifest yet
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
@@ -84,7 +91,8 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
 
     When the session names none, ``fallback`` (by default a folder under the
     session's warehouse folder, which a cluster keeps on shared storage) is
-    set as the checkpoint folder.
+    set as the checkpoint folder.  A fallback on a local disk is refused on a cluster,
+    where every executor would write to its own.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -96,17 +104,27 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
         return configured.rstrip("/")
     if fallback is None:
         fallback = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    if not sc.master.startswith("local") and _file_system(spark, fallback)[0].getScheme() == "file":
+        raise ValueError(f"{fallback} is local to each machine; set spark.checkpoint.dir to a shared folder")
     sc.setCheckpointDir(fallback)
     return fallback.rstrip("/")
 
 
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system of ``path``, and the path for it."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
 def materialize(df: DataFrame, name: str, root: str) -> DataFrame:
     """Write ``df`` once as Parquet under ``root`` and read it back.
 
     Cuts the lineage so that later checks and writes do not recompute the
     shuffles behind ``df``; survives executor loss because the files live
-    in the shared checkpoint folder.
+    in the shared checkpoint folder.  The copy is deleted when the application ends.
     """
     path = f"{root}/tallymart-{name}-{new_version()}"
     df.write.parquet(path)
+    files, target = _file_system(df.sparkSession, path)
+    files.deleteOnExit(target)
     return df.sparkSession.read.parquet(path)
