@@ -16,7 +16,6 @@ cases; pairs close to the least similarity are compared by their shingles.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -198,6 +197,13 @@ def spread_labels(labels: DataFrame, links: DataFrame) -> DataFrame:
     return labels.join(hooks.select(F.col("a").alias("label"), "to"), "label", "left").select("row_key", F.coalesce("to", "label").alias("label"))
 
 
+def still_apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``pairs`` (``row_key``, ``pivot``) whose ends have different labels."""
+    label_of = lambda key: labels.select(F.col("row_key").alias(key), F.col("label").alias(f"{key}_label"))
+    both = pairs.join(label_of("row_key"), "row_key").join(label_of("pivot"), "pivot")
+    return both.where("row_key_label != pivot_label").select("row_key", "pivot")
+
+
 def find_classes(docs: DataFrame) -> DataFrame:
     """``row_key`` and ``label`` (the smallest row key of its class) of every text with a word.
 
@@ -211,22 +217,27 @@ def find_classes(docs: DataFrame) -> DataFrame:
     shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
     bands = stored(bands.join(shared, "band", "left_semi"), "shared-bands")
     prints = stored(firsts.join(bands.select("row_key").distinct(), "row_key", "left_semi").select("row_key", "print"), "prints")
-    labels, doubts, turn = prints.select("row_key", F.col("row_key").alias("label")), [], 0
-    while True:
-        pairs = stored(link_to_pivots(prints, bands.join(labels, "row_key"), turn), "pairs")
+    # Texts that share two bands are more alike, so pivots of such pairs of bands find the links that rare pivots miss.
+    narrow = firsts.join(prints.select("row_key"), "row_key", "left_semi").select(
+        "row_key", F.explode(F.expr("zip_with(bands, concat(slice(bands, 2, size(bands)), slice(bands, 1, 1)), (a, b) -> xxhash64(a, b))")).alias("band"))
+    narrow = stored(bands.unionByName(narrow), "narrow-bands")
+    labels, turn, linked = prints.select("row_key", F.col("row_key").alias("label")), 0, True
+    while linked or turn < TURNS:
+        pairs = stored(link_to_pivots(prints, (bands if turn < APART else narrow).join(labels, "row_key"), turn), "pairs")
+        if not pairs.take(1):
+            break
         sure = F.col("similarity") >= SIMILARITY + DOUBT
-        doubts.append(pairs.where(~sure).select("row_key", "pivot"))
         links = pairs.where(sure).select("row_key", "pivot")
-        turn += 1
-        if links.take(1):
+        linked = bool(links.take(1))
+        if linked:
             labels = stored(spread_labels(labels, links), "labels")
-        elif turn >= TURNS or not pairs.take(1):
-            break
-    label_of = lambda key: labels.select(F.col("row_key").alias(key), F.col("label").alias(f"{key}_label"))
-    open_pairs = reduce(DataFrame.union, doubts).distinct().join(label_of("row_key"), "row_key").join(label_of("pivot"), "pivot")
-    open_pairs = stored(open_pairs.where("row_key_label != pivot_label").select("row_key", "pivot"), "open-pairs")
-    if open_pairs.take(1):
-        labels = spread_labels(labels, stored(compare_exactly(docs, open_pairs), "links"))
+        # Doubtful pairs are settled in the same turn, so that later ones only meet what is still apart.
+        doubtful = stored(still_apart(pairs.where(~sure), labels), "doubtful-pairs")
+        if doubtful.take(1):
+            links = stored(compare_exactly(docs, doubtful), "links")
+            if links.take(1):
+                labels, linked = stored(spread_labels(labels, links), "labels"), True
+        turn += 1
     named = same.join(labels.withColumnRenamed("row_key", "first"), "first", "left").select("same", F.coalesce("label", "first").alias("label"))
     return signed.select("row_key", "same").join(named, "same").select("row_key", "label")
 
