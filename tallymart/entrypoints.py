@@ -20,6 +20,7 @@ from tallymart.plans import deliveries, mart, profile, quality, reconcile, repor
 from tallymart.operators.calendar import calendar
 from tallymart.plans.landing import build_landing_rows, clean_series
 from tallymart.sources.feeds import read_feed_tables
+from tallymart.sources.queries import read_query
 from tallymart.sources.store import TableStore, new_version
 from tallymart.streaming import deliveries as watch
 from tallymart.streaming import landing as landing_stream
@@ -32,6 +33,12 @@ REPORT_COUNTRY = "Todos"
 # Country of the standard view slice.
 SLICE_COUNTRY = "Torkelashash"
 PREVIEW_ROWS = 1000
+# Peak days: every date on which a place confirmed as many cases as never before or after.
+PEAK_DAYS = """
+SELECT country_region, province_state, date, confirmed_cases
+FROM (SELECT *, max(confirmed_cases) OVER (PARTITION BY country_region, province_state) AS highest FROM star_view)
+WHERE confirmed_cases = highest AND highest > 0
+"""
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -204,6 +211,17 @@ def build_fact_keep_conflicts(spark, folder):
     return m.fact
 
 
+def place_coordinates(spark, folder):
+    """Per place: its coordinate pairs over all feeds, and whether there are several."""
+    return mart.coordinate_pairs(clean_series(_feeds(spark, folder)))
+
+
+def mart_sql_query(spark, folder, query: str = PEAK_DAYS):
+    """Publish the mart and answer a SQL text over its ``star_view``."""
+    mart.build_mart(_feeds(spark, folder), _store(spark), view_name="star_view")
+    return read_query(spark, query)
+
+
 def reconcile_fact_totals(spark, folder):
     """After a build, landing, fact and view totals per measure and whether they agree."""
     m = mart.build_mart(_feeds(spark, folder), _store(spark))
@@ -260,7 +278,7 @@ def running_totals(spark, folder):
 
 def distinct_countries(spark, folder):
     """Countries a dashboard user can filter on."""
-    return reports.distinct_countries(_view(spark, folder))
+    return reports.distinct_countries(mart.mart_frames(_feeds(spark, folder)).region)
 
 
 def preview_rows(spark, folder):
@@ -279,6 +297,11 @@ def country_daily(spark, folder):
     return reports.country_daily(_view(spark, folder))
 
 
+def country_growth(spark, folder):
+    """Per country and date: 7-day average of the daily confirmed changes."""
+    return reports.country_growth(reports.country_daily(_view(spark, folder)))
+
+
 def monthly_country_totals(spark, folder):
     """Per country and month: measure totals through the calendar dimension."""
     m = mart.mart_frames(_feeds(spark, folder))

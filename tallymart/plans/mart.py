@@ -93,6 +93,15 @@ def place_coordinates(s: SeriesSet, config: MartConfig = DEFAULT) -> DataFrame:
     )
 
 
+def coordinate_pairs(s: SeriesSet, config: MartConfig = DEFAULT) -> DataFrame:
+    """One row per (country, province) with its distinct (lat, long) pairs in
+    ascending order, NULLs last, and whether there are ``several``."""
+    ordered = F.struct(F.col(LAT).isNull(), LAT, F.col(LONG).isNull(), LONG)
+    pairs = F.transform(F.sort_array(F.collect_list(ordered)), lambda p: F.struct(p[LAT].alias(LAT), p[LONG].alias(LONG)))
+    places = region_places(s, config).groupBy(COUNTRY, PROVINCE).agg(pairs.alias("coordinates"))
+    return places.withColumn("several", F.size("coordinates") > 1)
+
+
 def region_dimension(s: SeriesSet, config: MartConfig = DEFAULT, on_conflict: str = "error") -> DataFrame:
     """Numbered places: sk_region from 1 in (country, province, lat, long)
     order, text by code points, NULLs last.

@@ -108,8 +108,18 @@ def country_daily(view: DataFrame) -> DataFrame:
     return view.groupBy(COUNTRY, "date").agg(*_sums())
 
 
-def distinct_countries(view: DataFrame) -> DataFrame:
-    return view.select(COUNTRY).distinct()
+def country_growth(daily: DataFrame) -> DataFrame:
+    """Per country and date of ``daily``: mean confirmed over the seven calendar days up to that date.
+
+    Days without a row are left out of the mean.  A country has one row per day at most.
+    """
+    week = Window.partitionBy(COUNTRY).orderBy(F.unix_date("date")).rangeBetween(-6, 0)
+    return daily.select(COUNTRY, "date", F.avg("confirmed").over(week).alias("confirmed_avg"))
+
+
+def distinct_countries(places: DataFrame) -> DataFrame:
+    """Countries of the star view or, cheaper, of the region dimension that it shows."""
+    return places.select(COUNTRY).distinct()
 
 
 def date_bounds_of(df: DataFrame, column: str = "date") -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +15,7 @@ def read_query(spark: SparkSession, query: str, *, keep: bool = False) -> DataFr
     input between interactions; call ``unpersist()`` on rebuild.
     """
     text = query.strip()
-    df = spark.table(text) if " " not in text else spark.sql(text)
+    df = spark.sql(text) if re.search(r"\s", text) else spark.table(text)
     return df.persist(StorageLevel.MEMORY_AND_DISK) if keep else df
 
 

@@ -6,7 +6,9 @@ import datetime as dt
 
 from golden import CONFIG, CONFIRMED, DEATHS, SCHEMA, feeds
 from tallymart.plans import mart, profile, quality, reports
+from tallymart.plans.landing import clean_series
 from tallymart.sources.feeds import wide_feed
+from tallymart.sources.queries import read_query
 from tallymart.sources.store import TableStore
 
 
@@ -58,3 +60,19 @@ def test_week_across_new_year_is_one_row(spark):
     m = mart.mart_frames(feeds(spark), CONFIG)
     got = reports.weekly_country_totals(m.fact, m.region, m.dates).where("country_region = 'Syria'").orderBy("week_start").collect()
     assert [(r["week_start"], r["confirmed"]) for r in got] == [(dt.date(2020, 12, 27), 5), (dt.date(2021, 1, 3), 3)]
+
+
+def test_growth_averages_the_days_there_are(spark):
+    days = [("a", dt.date(2021, 1, d), n) for d, n in ((1, 70), (2, 10), (7, 30), (8, 5))]
+    got = reports.country_growth(spark.createDataFrame(days, "country_region string, date date, confirmed bigint")).orderBy("date").collect()
+    assert [r["confirmed_avg"] for r in got] == [70, 40, 110 / 3, 15]
+
+
+def test_coordinate_pairs_of_places(spark):
+    got = {r["country_region"]: r for r in mart.coordinate_pairs(clean_series(feeds(spark), CONFIG, repair=False), CONFIG).where("province_state = 'UNK'").collect()}
+    assert [tuple(p) for p in got["Syria"]["coordinates"]] == [(34.75, 39.0), (34.8125, 38.9375)] and got["Syria"]["several"]
+    assert [tuple(p) for p in got["China"]["coordinates"]] == [(None, None)] and not got["China"]["several"]
+
+
+def test_query_text_may_break_lines(spark):
+    assert read_query(spark, "select\n1").first()[0] == 1

@@ -17,6 +17,8 @@ STATEMENTS = oracles.by_job()
 def normal(v):
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, dict):
+        v = tuple(v.values())
     if isinstance(v, (list, tuple)):
         return tuple(normal(x) for x in v)
     return v
