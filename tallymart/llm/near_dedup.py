@@ -7,14 +7,16 @@ earliest dart per coordinate is kept.  Two documents agree in a coordinate with
 probability equal to their weighted Jaccard similarity.  The number of darts that
 have to be thrown hardly depends on the length of the text.
 
-Documents that agree in a whole band of coordinates become candidates.  Each one is
-compared with the pivots of its bands, not with all others, and pivots change from turn to
-turn until none links anything new.  Signatures decide clear
-cases; pairs close to the least similarity are compared by their shingles.
+Documents that agree in a whole band of coordinates become candidates.  For a few turns each
+one is compared with the pivots of its bands, which links most of them.  Members of a band
+that no pivot has settled are then joined by their rarest shingles: two texts that are alike
+enough share one of these, so every candidate is either compared or ruled out.  Signatures
+decide clear cases; pairs close to the least similarity are compared by their shingles.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,8 +35,10 @@ SIMILARITY = 0.8
 DOUBT = 0.07
 #: Coordinates of a signature; the first BANDS * ROWS of them form the bands.
 COORDINATES, BANDS, ROWS = 512, 40, 8
-#: Turns of pivots at least, the turn from which bands choose apart, and keys few enough to be sent to every task.
-TURNS, APART, FEW = 3, 2, 1_000_000
+#: Turns of pivots, and keys few enough to be sent to every task.
+TURNS, FEW = 2, 1_000_000
+#: Bits of a shingle's hash by which shingles are counted, so that the counts stay small however many there are.
+COUNTED = 20
 #: Darts thrown per coordinate, and what a coordinate without one holds.
 DARTS, EMPTY = 3, np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -125,17 +129,21 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["row_key"], batch["pivot"], pa.array(alike)], ["row_key", "pivot", "similarity"])
 
 
-def link_to_pivots(prints: DataFrame, members: DataFrame, turn: int) -> DataFrame:
-    """Pairs (``row_key``, ``pivot``) with their estimated ``similarity``, those far below the least one left out.
+def choose_pivots(members: DataFrame, turn: int) -> DataFrame:
+    """``band``, ``pivot`` and ``pivot_label`` of every band that has something left to link.
 
     ``members`` has ``band``, ``row_key`` and ``label``.  Bands whose members share one label have
     nothing left to link.  The others elect the member with the smallest hash, which changes by turn.
     Documents that share many bands thus mostly meet the same pivot and are compared once.  From
     turn ``APART`` on, each band has a hash of its own, so the few left over meet many pivots.
     """
-    lot = F.struct(F.xxhash64("row_key", F.lit(turn), F.col("band") if turn >= APART else F.lit(0)), "row_key")
+    lot = F.struct(F.xxhash64("row_key", F.lit(turn)), "row_key")
     pivots = members.groupBy("band").agg(F.min(lot)["row_key"].alias("pivot"), F.min("label").alias("low"), F.max("label").alias("high"), F.min_by("label", lot).alias("pivot_label"))
-    pairs = members.join(pivots.where("low < high"), "band").where("label != pivot_label").select("row_key", "pivot").distinct()
+    return pivots.where("low < high").select("band", "pivot", "pivot_label")
+
+
+def estimate(prints: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``pairs`` (``row_key``, ``pivot``) with their estimated ``similarity``, those far below the least one left out."""
     left = pairs.join(prints.select("row_key", "print"), "row_key")
     both = left.join(prints.select(F.col("row_key").alias("pivot"), F.col("print").alias("pivot_print")), "pivot")
     compared = both.select("row_key", "pivot", "print", "pivot_print").mapInArrow(_compared, "row_key long, pivot long, similarity double")
@@ -169,6 +177,60 @@ def compare_exactly(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return compared.where(F.col("similarity") >= SIMILARITY).select("row_key", "pivot")
 
 
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(1 << COUNTED, np.int64)
+    for batch in batches:
+        for text in batch["text"].cast(pa.binary()).to_pylist():
+            np.add.at(total, shingle_cells(text or b"") >> np.uint64(64 - COUNTED), 1)
+    held = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], ["slot", "n"])
+
+
+def _rarest(batches: Iterator[pa.RecordBatch], counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows, sizes, places, found = [], [], [], [np.empty(0, np.uint64)]
+        for k, text in enumerate(batch["text"].cast(pa.binary()).to_pylist()):
+            cells = shingle_cells(text or b"")
+            held = counts[cells >> np.uint64(64 - COUNTED)]
+            first = np.lexsort((cells, held))[:len(cells) - math.ceil(SIMILARITY * len(cells) - 1e-6) + 1]
+            at = np.flatnonzero(held[first] > 1)  # no other text has the rest
+            rows.append(np.full(len(at), k))
+            sizes.append(np.full(len(at), len(cells)))
+            places.append(at)
+            found.append(cells[first[at]])
+        if not rows:
+            continue
+        rows = pa.array(np.concatenate(rows))
+        yield pa.RecordBatch.from_arrays(
+            [batch["row_key"].take(rows), batch["label"].take(rows), batch["members"].take(rows), pa.array(np.concatenate(sizes)),
+             pa.array(np.concatenate(places)), pa.array(np.concatenate(found).view(np.int64))], ["row_key", "label", "members", "size", "at", "cell"])
+
+
+def pairs_by_rarest(docs: DataFrame, rest: DataFrame) -> DataFrame:
+    """All pairs (``row_key``, ``pivot``) of ``rest`` that may be alike enough and have different labels.
+
+    ``rest`` has ``row_key`` and ``label``.  Every text lists its shingles from the rarest to the most
+    common one.  Of two texts that reach the least similarity, the first shingle that both have stands
+    so early in either list that enough others can follow it.  The largest class that holds a
+    shingle is never joined with itself.
+    """
+    rest = rest.join(rest.groupBy("label").agg(F.count(F.lit(1)).alias("members")), "label").select("row_key", "label", "members")
+    texts = docs.select("row_key", "text").join(F.broadcast(rest) if rest.count() <= FEW else rest, "row_key")
+    held = texts.select("text").mapInArrow(_counted, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << COUNTED, np.int64)
+    counts[held["slot"].to_numpy()] = held["n"].to_numpy()
+    rarest = stored(texts.mapInArrow(lambda b: _rarest(b, counts), "row_key long, label long, members long, size long, at long, cell long"), "rarest-shingles")
+    largest = F.max(F.struct("members", "label"))["label"]
+    mixed = rarest.groupBy("cell").agg(largest.alias("largest"), F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("cell", "largest")
+    a = rarest.join(mixed, "cell").where("label != largest").select("cell", "largest", "row_key", "label", "size", "at")
+    b = rarest.select("cell", *[F.col(c).alias(f"pivot_{c}") for c in ("row_key", "label", "size", "at")])
+    once = (F.col("pivot_label") == F.col("largest")) | (F.col("row_key") < F.col("pivot_row_key"))
+    common = F.least(F.col("size") - F.col("at"), F.col("pivot_size") - F.col("pivot_at"))
+    enough = common * (1 + SIMILARITY) >= (F.col("size") + F.col("pivot_size")) * SIMILARITY - 1e-6
+    same = (a["cell"] == b["cell"]) & (F.col("label") != F.col("pivot_label")) & once & enough
+    return a.join(b, same).select("row_key", F.col("pivot_row_key").alias("pivot")).distinct()
+
+
 def spread_labels(labels: DataFrame, links: DataFrame) -> DataFrame:
     """``labels`` (``row_key``, ``label``) with the smallest label of every linked component.
 
@@ -204,6 +266,22 @@ def still_apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
     return both.where("row_key_label != pivot_label").select("row_key", "pivot")
 
 
+def link(docs: DataFrame, prints: DataFrame, pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``labels`` after joining the classes of all ``pairs`` (``row_key``, ``pivot``) that reach the least similarity."""
+    pairs = stored(estimate(prints, pairs), "pairs")
+    sure = F.col("similarity") >= SIMILARITY + DOUBT
+    links = pairs.where(sure).select("row_key", "pivot")
+    if links.take(1):
+        labels = stored(spread_labels(labels, links), "labels")
+    # Doubtful pairs are settled at once, so that later ones only meet what is still apart.
+    doubtful = stored(still_apart(pairs.where(~sure), labels), "doubtful-pairs")
+    if doubtful.take(1):
+        links = stored(compare_exactly(docs, doubtful), "links")
+        if links.take(1):
+            labels = stored(spread_labels(labels, links), "labels")
+    return labels
+
+
 def find_classes(docs: DataFrame) -> DataFrame:
     """``row_key`` and ``label`` (the smallest row key of its class) of every text with a word.
 
@@ -217,27 +295,23 @@ def find_classes(docs: DataFrame) -> DataFrame:
     shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
     bands = stored(bands.join(shared, "band", "left_semi"), "shared-bands")
     prints = stored(firsts.join(bands.select("row_key").distinct(), "row_key", "left_semi").select("row_key", "print"), "prints")
-    # Texts that share two bands are more alike, so pivots of such pairs of bands find the links that rare pivots miss.
-    narrow = firsts.join(prints.select("row_key"), "row_key", "left_semi").select(
-        "row_key", F.explode(F.expr("zip_with(bands, concat(slice(bands, 2, size(bands)), slice(bands, 1, 1)), (a, b) -> xxhash64(a, b))")).alias("band"))
-    narrow = stored(bands.unionByName(narrow), "narrow-bands")
-    labels, turn, linked = prints.select("row_key", F.col("row_key").alias("label")), 0, True
-    while linked or turn < TURNS:
-        pairs = stored(link_to_pivots(prints, (bands if turn < APART else narrow).join(labels, "row_key"), turn), "pairs")
-        if not pairs.take(1):
+    labels, met = prints.select("row_key", F.col("row_key").alias("label")), None
+    for turn in range(TURNS):
+        # A pivot has met its whole band, so it need not meet it again.
+        unmet = lambda: (bands.join(met, ["band", "row_key"], "left_anti") if met else bands).join(labels, "row_key")
+        members = unmet()
+        pivots = stored(choose_pivots(members, turn), "pivots")
+        if not pivots.take(1):
             break
-        sure = F.col("similarity") >= SIMILARITY + DOUBT
-        links = pairs.where(sure).select("row_key", "pivot")
-        linked = bool(links.take(1))
-        if linked:
-            labels = stored(spread_labels(labels, links), "labels")
-        # Doubtful pairs are settled in the same turn, so that later ones only meet what is still apart.
-        doubtful = stored(still_apart(pairs.where(~sure), labels), "doubtful-pairs")
-        if doubtful.take(1):
-            links = stored(compare_exactly(docs, doubtful), "links")
-            if links.take(1):
-                labels, linked = stored(spread_labels(labels, links), "labels"), True
-        turn += 1
+        pairs = members.join(pivots, "band").where("label != pivot_label").select("row_key", "pivot").distinct()
+        labels = link(docs, prints, pairs, labels)
+        done = pivots.select("band", F.col("pivot").alias("row_key"))
+        met = met.unionByName(done) if met else done
+    members = unmet()
+    several = members.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("band")
+    rest = stored(members.join(several, "band", "left_semi").select("row_key", "label").distinct(), "unsettled")
+    if rest.take(1):
+        labels = link(docs, prints, pairs_by_rarest(docs, rest), labels)
     named = same.join(labels.withColumnRenamed("row_key", "first"), "first", "left").select("same", F.coalesce("label", "first").alias("label"))
     return signed.select("row_key", "same").join(named, "same").select("row_key", "label")
 

@@ -45,6 +45,20 @@ def test_classes(spark):
     assert sum(r["kept"] for r in got) == 5 + 5 + 2 + 1 + 1
 
 
+def test_pairs_among_many_unlike_texts(spark):
+    """Texts with a long common opening fill the same bands, but only a few pairs are alike enough."""
+    rng = random.Random(3)
+    words = lambda n: [str(rng.random()) for _ in range(n)]
+    opening, shared = words(304), [words(9) for _ in range(20)]
+    texts = [" ".join([*opening, *(s := shared[k // 2] if k < 40 else []), *words(41 - len(s))]) for k in range(1000)]
+    assert jaccard(texts[0], texts[1]) >= near_dedup.SIMILARITY > jaccard(texts[0], texts[2])
+    docs = keyed(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "case")
+    classes = {}
+    for r in near_dedup.classify(docs).collect():
+        classes.setdefault(r["class_id"], set()).add(r["doc_id"])
+    assert sorted(map(sorted, classes.values())) == [[k, k + 1] for k in range(0, 40, 2)] + [[k] for k in range(40, 1000)]
+
+
 def test_filter_keeps_columns(spark):
     docs = spark.createDataFrame([(1, "a b c d e f", "x"), (2, "A b c d e f", "y"), (3, None, None)], "doc_id long, text string, label string")
     kept = near_dedup.drop_near_copies(docs).collect()
