@@ -1,9 +1,10 @@
 """Secrets in text, with credentials linked from parts that stand close together.
 
-Strong patterns count on their own.  Weak ones, a login name or a short password
-entry, also occur in harmless prose.  They are reported only if a part that completes
+Strong patterns count on their own.  Weak ones, a login name, a short password entry or
+a secret key, also occur in harmless text.  They are reported only if a part that completes
 them lies within ``REACH`` characters: a login needs a secret nearby, a password
-entry needs a login, an access key or a server address.
+entry needs a login, an access key or a server address, and a secret key needs the id of
+its access key.
 """
 
 from __future__ import annotations
@@ -15,6 +16,10 @@ from tallymart.llm.common import read_table, stored, text_of
 
 VALUE = "([A-Za-z0-9+/_.=-]+)"
 SET = "[\"']?\\x20*[:=]\\x20*[\"']?"
+#: Where a name may begin: also after a prefix such as DB_.
+NAME = "(?<![A-Za-z0-9])"
+#: Where 40 characters stand alone that are no hexadecimal digest.
+BARE = "(?<![A-Za-z0-9+/])(?=[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-]))(?!(?-i:[0-9a-f]{40}))"
 
 #: Kinds in the order they are listed: name, pattern, least length, and whether the length is group 2's.
 STRONG: list[tuple[str, str, int, bool]] = [
@@ -23,16 +28,17 @@ STRONG: list[tuple[str, str, int, bool]] = [
     ("hex", "[0-9a-f]{24,}", 24, False),
 ]
 WEAK: list[tuple[str, str, int, bool]] = [
-    ("login", f"(?i)\\b(user|username|user_id|login|client_id){SET}{VALUE}", 3, True),
-    ("entry", f"(?i)\\b(pwd|pass|passphrase|auth|credential|private_key){SET}{VALUE}", 4, True),
+    ("login", f"(?i){NAME}(user|username|user_id|login|client_id){SET}{VALUE}", 3, True),
+    ("entry", f"(?i){NAME}(pwd|pass|passphrase|auth|credential|private_key){SET}{VALUE}", 4, True),
+    ("secret_key", f"(?i)(secret[_-]?(?:access[_-]?)?key{SET}|{BARE}){VALUE}", 16, True),
 ]
 #: Server addresses complete a credential and are not secrets themselves.
-ENDPOINT = ("endpoint", "(?i)\\b(jdbc:|https?://|ssh://|ftp://|postgres://|mysql://|s3://|host(?:name)?\\x20*[:=]\\x20*)([^\\s\"'<>]+)", 1, True)
+ENDPOINT = ("endpoint", f"(?i){NAME}(jdbc:|https?://|ssh://|ftp://|postgres://|mysql://|s3://|host(?:name)?\\x20*[:=]\\x20*)([^\\s\"'<>]+)", 1, True)
 KINDS = [*STRONG, *WEAK, ENDPOINT]
 
 #: Kinds that complete each weak kind.
-COMPLETED_BY = {"login": ["assign", "hex", "entry"], "entry": ["login", "access", "endpoint"]}
-#: Characters between the starts of parts that belong together.
+COMPLETED_BY = {"login": ["assign", "hex", "entry"], "entry": ["login", "access", "endpoint"], "secret_key": ["access"]}
+#: Characters at most from the end of one part to the start of the next that belongs to it.
 REACH = 200
 
 
@@ -70,17 +76,17 @@ def find_parts(docs: DataFrame) -> DataFrame:
 def link_parts(parts: DataFrame) -> DataFrame:
     """The weak parts that have a completing part within reach.
 
-    Texts are cut into stretches of ``REACH`` characters.  A weak part looks into its
-    own stretch and both neighbours, so the join is on equal keys.
+    Texts are cut into stretches of ``REACH`` characters.  A weak part looks into the
+    stretches that it covers and both neighbours, so the join is on equal keys.
     """
     names = [k[0] for k in KINDS]
     needs = F.create_map(*[x for weak, by in COMPLETED_BY.items() for x in (
         F.lit(names.index(weak)), F.array(*[F.lit(names.index(k)) for k in by]))])
-    stretch = F.floor(F.col("start") / REACH)
+    first, last = F.floor(F.col("start") / REACH), F.floor(F.col("end") / REACH)
     weak = parts.where(F.col("kind").isin([names.index(k) for k in COMPLETED_BY])).select(
-        "*", needs[F.col("kind")].alias("needs"), F.explode(F.array(stretch - 1, stretch, stretch + 1)).alias("stretch"))
-    other = parts.select("row_key", stretch.alias("stretch"), F.col("kind").alias("by"), F.col("start").alias("at"))
-    near = (F.abs(weak["start"] - other["at"]) <= REACH) & F.array_contains(weak["needs"], other["by"])
+        "*", needs[F.col("kind")].alias("needs"), F.explode(F.sequence(first - 1, last + 1)).alias("stretch"))
+    other = parts.select("row_key", F.explode(F.sequence(first, last)).alias("stretch"), F.col("kind").alias("by"), F.col("start").alias("at"), F.col("end").alias("to"))
+    near = (F.greatest(weak["start"] - other["to"], other["at"] - weak["end"]) <= REACH) & F.array_contains(weak["needs"], other["by"])
     same = (weak["row_key"] == other["row_key"]) & (weak["stretch"] == other["stretch"])
     return weak.join(other, same & near, "left_semi").select("row_key", "kind", "start", "end").distinct()
 

@@ -39,6 +39,20 @@ def test_weak_parts_need_a_complement(spark):
     assert got[7] == ["login", "entry"] and got[8] == got[9] == got[10] == []
 
 
+def test_access_ids_and_logins_meet_their_secrets(spark):
+    # Credentials made up for the test.
+    access, key = "AKIA" + "B" * 16, "wJa+" * 9 + "K7/x"
+    texts = {
+        f"{access}\naws_secret_access_key = {key}": ["access", "secret_key"], f"{access} {key}": ["access", "secret_key"],
+        f"{access} " + "0f" * 20: ["access", "hex"], f"aws_secret_access_key = {key}": [], key: [],
+        "DB_USER=anna\nDB_PASS=k9k9": ["login", "entry"], "token=" + "Zz9" * 200 + " user=anna": ["assign", "login"],
+        "user=anna" + " far" * 60 + " token=abcdef": ["assign"],
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: [secrets.KINDS[s["kind"]][0] for s in r["spans"]] for r in secrets.find_secrets(docs).collect()}
+    assert got == dict(enumerate(texts.values()))
+
+
 def test_digest_of_spans(spark, data_root):
     rows = secrets.secret_spans(spark, f"{data_root}/sf0.001").collect()
     assert all(len(r["base_sha256"]) == 64 for r in rows)
