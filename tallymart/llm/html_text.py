@@ -19,7 +19,12 @@ from tallymart.llm.common import read_table
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that show no text of their own.
-UNSEEN = frozenset("head script style template noscript iframe object audio video canvas svg math select datalist title".split())
+UNSEEN = frozenset("head script style template noscript iframe object audio video canvas select datalist title".split())
+#: What may stand in a head; anything else ends it.
+IN_HEAD = frozenset("html head base basefont bgsound link meta title noscript noframes style script template".split())
+#: Elements with rules of their own, the one that leads back to those of pages, and what the former do not show.
+FOREIGN = frozenset("svg math foreignobject".split())
+UNDRAWN = frozenset("desc metadata defs symbol clippath mask pattern marker annotation annotation-xml".split())
 #: Blocks with an empty line around them, and blocks on lines of their own.
 APART = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr".split())
 BLOCKS = APART | frozenset("html body div section article aside header footer nav main address form fieldset li dt dd tr caption figcaption details summary".split())
@@ -48,18 +53,30 @@ class Page(HTMLParser):
         #: Per open table: its rows of cells, and the text before it.
         self.tables: list[dict] = []
 
+    def _foreign(self) -> bool:
+        """Whether the place lies in a drawing or formula."""
+        return next((t for t, _ in reversed(self.open) if t in FOREIGN), "foreignobject") != "foreignobject"
+
+    def _end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self._close({"head"}, set())
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in BLOCKS and any(t == "p" for t, _ in self.open[-8:]):
             self._close({"p"}, SECTIONS)
         if tag in CLOSES:
             self._close(*CLOSES[tag])
         given = dict(attrs)
         if tag not in VOID:
-            hidden = tag in UNSEEN or "hidden" in given or bool(given.get("style")) and bool(_HIDDEN.search(given["style"]))
+            hidden = tag in UNSEEN or tag in UNDRAWN and self._foreign() or "hidden" in given or bool(given.get("style")) and bool(_HIDDEN.search(given["style"]))
             self.open.append((tag, hidden))
             self.hidden += hidden
         if self.hidden:
             return
+        if tag == "text" and self._foreign():
+            self.handle_data(" ")  # labels of a drawing stand apart
         if tag == "br":
             self._end_line(keep=True)
         elif tag in ("td", "th") and self.tables:
@@ -86,6 +103,9 @@ class Page(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        # Only drawings, formulas and their parts can close themselves.
+        if tag not in VOID and (tag in ("svg", "math") or self._foreign()):
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in VOID:
@@ -125,6 +145,8 @@ class Page(HTMLParser):
             self.kept -= 1
 
     def handle_data(self, data: str) -> None:
+        if not _BLANK.fullmatch(data):
+            self._end_head()
         if self.hidden:
             return
         if self.kept:

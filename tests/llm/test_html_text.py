@@ -15,6 +15,9 @@ CASES = [
     ("<table><tr><th>Name<th>n<tr><td>long name<td>1<tr><td>x<td>22</table>", "Name       n\nlong name  1\nx          22"),
     ("a<script>var x='</p>';</script> b <span hidden>no</span><i style='display: none'>no</i>c", "a b c"),
     ("<pre>a\n  b</pre>", "a\n  b"), ("<div>a</div><div>b <b>c</b></div>", "a\nb c"), ("</td></table><li>x", "- x"),
+    ("<head><meta charset=utf-8><title>t</title><p>One", "One"), ("<html><head>\n<title>t</title>\nplain", "plain"), ("<head><title>t</title><br/>x", "x"),
+    ("<p>a <svg/> b <math/> c</p>d", "a b c\n\nd"), ("a <svg><title>t</title><path/><text>b</text><text>c</text></svg> d", "a b c d"),
+    ("<math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>no</annotation></math>", "x=2"), ("<svg><defs><text>no</text></defs><g/><text>b</text></svg>", "b"),
     ("<div hidden><p>x<div>y</div></div>z", "z"), ("<div>" * 5000 + "deep", "deep"), ("word " * 50000, ("word " * 50000).strip()),
 ]
 
