@@ -13,8 +13,7 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 def test_ids_equal_the_tokenizers(spark, data_root, fresh):
     plain = Tokenizer.from_file(PATH)
-    plain.encode_special_tokens = True
-    odd = ["", " ", "  a", "a  b", "a   b \n c", "a\n\n b\t c ", "don't  we'll  x", "　 y", "<|endoftext|> z", "word " * 9000, "x" * 5000, "🙂 é\n"]
+    odd = ["", " ", "  a", "a  b", "a   b \n c", "a\n\n b\t c ", "don't  we'll  x", "　 y", "<|endoftext|> z", "a <|endoftext|> z", "a<|endoftext|>. <|endoftext|>", "word " * 9000, "x" * 5000, "🙂 é\n"]
     texts = [(i - 3, t) for i, t in enumerate(odd)] + [(4, None), (4, "a"), (None, "b")]
     given = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text")
     for docs in (spark.createDataFrame(texts, "doc_id long, text string"), given):
