@@ -29,8 +29,6 @@ CLASSES = 16
 FINE, STEPS = 4, 250
 #: Bytes of text in a block; its tokens take about ten times as much memory.
 BLOCK_BYTES = 12 << 20
-#: One block in this many serves to fit the weights.
-FIT_ON = 16
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -189,11 +187,10 @@ def score(docs: DataFrame) -> DataFrame:
     """
     docs, blocks = in_blocks(docs.withColumn("text", text_of()), BLOCK_BYTES)
     answers = count(docs, blocks)
-    row = answers.agg(F.sum("tokens").alias("tokens"), F.sum("types").alias("types"), F.min("block").alias("first")).first()
+    row = answers.agg(F.sum("tokens").alias("tokens"), F.sum("types").alias("types")).first()
     tokens, types = row["tokens"] or 0, row["types"] or 0
-    chosen = (F.col("block") == F.lit(row["first"])) | (F.pmod(F.xxhash64("block"), F.lit(FIT_ON)) == 0)
     by_block = lambda d, a: d.select("block", "doc_id", "text", "train").groupBy("block").cogroup(a.select("block", "rank", "shard", "totals").groupBy("block"))
-    events = by_block(docs.where(chosen), answers.where(chosen)).applyInArrow(lambda d, a: _events(d, a, tokens), "code long, n long")
+    events = by_block(docs, answers).applyInArrow(lambda d, a: _events(d, a, tokens), "code long, n long")
     events = events.groupBy("code").agg(F.sum("n").alias("n")).toArrow()
     weights = fit_weights(events["code"].to_numpy(), events["n"].to_numpy(), 1 / (types + 1))
     return by_block(docs, answers).applyInArrow(

@@ -36,6 +36,15 @@ def test_known_and_unknown_words_have_finite_scores(spark):
     assert all(math.isfinite(x) and x < 0 for x in got.values())
 
 
+def test_weights_come_from_all_blocks(spark, monkeypatch):
+    """A table ordered by language scores the same, however it is cut into blocks."""
+    rows = [(k, "a b " * 40 if k < 60 else " ".join(f"w{k * j % 23}" for j in range(80)), k % 7 != 2) for k in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, train boolean").coalesce(1)
+    whole = {r["doc_id"]: r["score"] for r in ngram_lm.score(docs).collect()}
+    monkeypatch.setattr(ngram_lm, "BLOCK_BYTES", 2500)
+    assert {r["doc_id"]: r["score"] for r in ngram_lm.score(docs).collect()} == pytest.approx(whole)
+
+
 def test_odd_rows(spark):
     rows = [(None, None, True), (1, "", False), (2, "w " * 9000, True), (2, "w " * 9000, True)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, train boolean")
