@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,3 +57,36 @@ def in_blocks(docs: DataFrame, target: int = 32 << 20) -> tuple[DataFrame, int]:
     wanted = max(1, target * row["n"] // max(1, row["bytes"] or 1))
     shift = min(32, wanted.bit_length() - 1)
     return docs.withColumn("block", F.shiftright(F.monotonically_increasing_id(), shift)), (row["n"] >> shift) + 1
+
+
+#: Bits of a name filter that are put together at once.
+PIECE = 18
+
+
+def _packed(slots: pa.Table) -> pa.Table:
+    held = np.zeros(1 << PIECE, bool)
+    held[slots["at"].to_numpy()] = True
+    return pa.table({"piece": slots["piece"][:1], "bits": pa.array([np.packbits(held).tobytes()], pa.binary())})
+
+
+class NameFilter:
+    """Which 64-bit names a column may hold, for leaving out rows that an equi-join would drop.
+
+    It knows the names by their first ``bits`` bits and takes 2**bits / 8 bytes, however many
+    names there are.  It never misses a name, but may take others for one.
+    """
+
+    def __init__(self, rows: DataFrame, column: str, bits: int):
+        slot = F.shiftrightunsigned(column, 64 - bits)
+        slots = rows.select(F.shiftrightunsigned(slot, PIECE).alias("piece"), slot.bitwiseAND((1 << PIECE) - 1).alias("at")).distinct()
+        held = np.zeros(1 << bits - 3, np.uint8)
+        for row in slots.groupBy("piece").applyInArrow(_packed, "piece long, bits binary").collect():
+            start = row["piece"] << PIECE - 3
+            held[start:start + len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)
+        self.bits = bits
+        self.held = rows.sparkSession.sparkContext.broadcast(held)
+
+    def may_hold(self, names: np.ndarray) -> np.ndarray:
+        """For each of ``names`` (unsigned), whether the column may hold it."""
+        slot = names >> np.uint64(64 - self.bits)
+        return (self.held.value[slot >> np.uint64(3)] >> (np.uint64(7) - (slot & np.uint64(7))).astype(np.uint8) & 1).astype(bool)
