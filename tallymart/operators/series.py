@@ -6,7 +6,7 @@ row is exploded.  No window, sort or shuffle by place is needed for it.
 
 The only shuffle here is the one that removes exact repeats and detects two
 different rows for one place, and it moves compact array rows keyed by
-place; copies of one row collapse in the map-side partial aggregate, so a
+place, each once with its digest; copies of one row collapse in the map-side partial aggregate, so a
 hot group of repeats never lands whole in one task.
 """
 
@@ -25,6 +25,7 @@ from tallymart.sources.feeds import WideFeed, date_array
 FEED = "feed"
 COUNTS = "n_cases"
 CONFLICT = "_conflict"
+FINGERPRINT = "fingerprint"
 
 
 @dataclass(frozen=True)
@@ -100,32 +101,36 @@ def distinct_rows(s: SeriesSet) -> SeriesSet:
     return s.with_df(s.df.dropDuplicates())
 
 
-def unique_locations(s: SeriesSet, key_province: Column | None = None) -> SeriesSet:
+def row_fingerprint() -> Column:
+    """SHA-256 of a place row's values (JSON text of its fields, in order)."""
+    return F.sha2(F.to_json(F.struct(F.col(PROVINCE), F.col(LAT), F.col(LONG), F.col(COUNTS))), 256)
+
+
+def unique_locations(s: SeriesSet, key_province: Column | None = None, fingerprint: bool = False) -> SeriesSet:
     """One row per feed and place, flagging places with two different rows.
 
     Rows are grouped by (feed, country, key province), the key province
     defaulting to the province itself.  Identical copies collapse in the
     map-side partial aggregate, so a hot group of copies never reaches one
-    task whole; a group whose smallest and largest full row differ holds
-    two different rows and is flagged in ``_conflict``.  The kept row is the
-    smallest.  Flag and rows come from the one aggregate, so the feeds are
-    read once whether the flag is checked lazily or eagerly.
+    task whole.  Rows are told apart by their digests, so each group moves one
+    row with its smallest and largest digest; if these differ, the group is
+    flagged in ``_conflict``.  The kept row is the one with the smallest digest,
+    which ``fingerprint`` adds as a column.  Flag and rows come from the one aggregate,
+    so the feeds are read once whether the flag is checked lazily or eagerly.
     """
     key = key_province if key_province is not None else F.col(PROVINCE)
-    value = F.struct(PROVINCE, LAT, LONG, COUNTS)
     grouped = (
-        s.df.withColumn("_key_province", key)
+        s.df.withColumns({"_key_province": key, "_digest": row_fingerprint()})
         .groupBy(FEED, COUNTRY, "_key_province")
-        .agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
+        .agg(F.min_by(F.struct(LAT, LONG, COUNTS), "_digest").alias("_row"), F.min("_digest").alias(FINGERPRINT), F.max("_digest").alias("_last"))
     )
     out = grouped.select(
         FEED,
         F.col("_key_province").alias(PROVINCE),
         COUNTRY,
-        F.col("_lo").getField(LAT).alias(LAT),
-        F.col("_lo").getField(LONG).alias(LONG),
-        F.col("_lo").getField(COUNTS).alias(COUNTS),
-        (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias(CONFLICT),
+        *[F.col("_row").getField(c).alias(c) for c in (LAT, LONG, COUNTS)],
+        (F.col(FINGERPRINT) != F.col("_last")).alias(CONFLICT),
+        *([FINGERPRINT] if fingerprint else []),
     )
     return s.with_df(out)
 

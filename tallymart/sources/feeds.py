@@ -104,7 +104,7 @@ def read_feed_csv(spark: SparkSession, path: str, name: str,
     """Read one headered wide CSV feed by header name.
 
     Cells are read as text and cast by name: listed null tokens become NULL
-    and counts go through decimal so that '5.0' is read as 5.  Each file is
+    and '5.0' is read as 5, while a count such as '5.7' fails the job.  Each file is
     read on its own, because files of one feed may carry different days.
     """
     raw = spark.read.csv(path, header=True, escape='"', multiLine=False, inferSchema=False,
@@ -123,7 +123,7 @@ def read_feed_csv(spark: SparkSession, path: str, name: str,
         elif c in (LAT, LONG):
             cols.append(f"CAST({cell(c)} AS double) AS `{c}`")
         else:
-            cols.append(f"CAST(CAST({cell(c)} AS decimal(38, 6)) AS bigint) AS `{c}`")
+            cols.append(rf"CAST(regexp_replace({cell(c)}, '\\.0+$', '') AS bigint) AS `{c}`")
     return wide_feed(name, renamed.selectExpr(*cols))
 
 

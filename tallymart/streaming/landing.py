@@ -41,11 +41,6 @@ SUMS_SCHEMA = "country_region string, confirmed bigint, recovered bigint, deaths
 TOTALS_TABLE = "stream_country_totals"
 
 
-def row_fingerprint():
-    """SHA-256 of a place row's values (JSON text of its fields, in order)."""
-    return F.sha2(F.to_json(F.struct(F.col(PROVINCE), F.col(LAT), F.col(LONG), F.col(COUNTS))), 256)
-
-
 class DuplicatePlaceError(ValueError):
     """A place arrived again with a different row."""
 
@@ -67,11 +62,11 @@ class LandingStream:
     def process(self, rows: DataFrame, batch_id: int) -> None:
         spark = rows.sparkSession
         batches = self.log(spark)
-        s = unique_locations(SeriesSet(rows, self.axes), relabel_key(self.config))
+        s = unique_locations(SeriesSet(rows, self.axes), relabel_key(self.config), fingerprint=True)
         # the batch's place rows are written once, so its source files are
         # read once however many checks and joins follow
         staged = spark.read.parquet(
-            batches.write("staged", s.df.withColumn("fingerprint", row_fingerprint()), batch_id, record=False)
+            batches.write("staged", s.df, batch_id, record=False)
         )
         bad = conflicts(s.with_df(staged)).limit(3).collect()
         if bad:
