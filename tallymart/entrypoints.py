@@ -2,7 +2,7 @@
 tables and returns its result as a DataFrame.
 
 The input folder holds the wide feeds ``feed_<name>.parquet`` and the
-logs ``roster_drops``, ``feed_drops`` and ``report_requests``.  Jobs that
+logs ``roster_drops``, ``feed_drops``, ``report_requests`` and ``delivery_lines``.  Jobs that
 write tables use a :class:`~tallymart.sources.store.TableStore` under the
 session's warehouse folder; streaming jobs keep their checkpoints there.
 
@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.config import DEFAULT
 from tallymart.operators.series import FEED
-from tallymart.plans import deliveries, mart, profile, quality, reconcile, reports, requests, snapshots
+from tallymart.plans import deliveries, mart, profile, quality, quarantine, reconcile, reports, requests, revisions, snapshots
 from tallymart.operators.calendar import calendar
 from tallymart.plans.landing import build_landing_rows, clean_series
+from tallymart.sources.delivered import delivered_feeds
 from tallymart.sources.feeds import read_feed_tables
 from tallymart.sources.queries import read_query
 from tallymart.sources.store import TableStore, new_version
@@ -222,6 +223,11 @@ def mart_sql_query(spark, folder, query: str = PEAK_DAYS):
     return read_query(spark, query)
 
 
+def build_mart_quarantine(spark, folder):
+    """Build the mart from the places without faults; report all places and whether they were loaded."""
+    return quarantine.build_mart_quarantine(_feeds(spark, folder), _store(spark))
+
+
 def reconcile_fact_totals(spark, folder):
     """After a build, landing, fact and view totals per measure and whether they agree."""
     m = mart.build_mart(_feeds(spark, folder), _store(spark))
@@ -371,19 +377,29 @@ def ingest_on_arrival(spark, folder):
 
 
 def rebuild_when_complete(spark, folder):
-    """Watch the delivery listing; rebuild the mart for the newest complete
-    delivery.  The input folder holds no CSV files for the listed deliveries,
-    so the rebuild reads the folder's feed tables in their place."""
+    """Watch the delivery listing; rebuild the mart from the files of the newest complete delivery."""
     root = _scratch(spark, "watch")
-
-    def rebuild(delivery: str) -> None:
-        mart.build_mart(_feeds(spark, folder), TableStore(spark, f"{root}/mart"), view_name=None)
-
+    lines = _table(spark, folder, "delivery_lines")
+    keeper = watch.MartKeeper(TableStore(spark, f"{root}/mart"), lambda delivery: delivered_feeds(lines, delivery))
     return watch.rebuild_when_complete(
-        spark, _stream_source(folder, "feed_drops"), TableStore(spark, root), f"{root}/_checkpoint", rebuild
+        spark, _stream_source(folder, "feed_drops"), TableStore(spark, root), f"{root}/_checkpoint", keeper
     )
 
 
+def feed_delivery_build(spark, folder):
+    """Rebuild the mart from the CSV text of the newest complete delivery; return the star view."""
+    lines = _table(spark, folder, "delivery_lines")
+    newest = deliveries.newest_delivery_with_files(lines)
+    if newest is None:
+        raise mart.MartValidationError("no delivery has all its files; nothing to build")
+    return mart.build_mart(delivered_feeds(lines, newest), _store(spark)).view()
+
+
+def count_revisions(spark, folder):
+    """Every cumulative count that a later delivery changed, with its old and new value."""
+    return revisions.count_revisions(_table(spark, folder, "delivery_lines"))
+
+
 def stream_landing(spark, folder):
     """Streaming landing build: feed rows become daily-change landing rows as they arrive."""
     root = _scratch(spark, "stream-landing")

@@ -263,18 +263,18 @@ ALL_TABLES = (*LANDING_TABLES, REGION_TABLE, DATE_TABLE, FACT_TABLE)
 
 def build_mart(feeds: dict[str, WideFeed], store: TableStore, config: MartConfig = DEFAULT, *,
                repair: bool = True, on_conflict: str = "error", view_name: str | None = VIEW_NAME,
-               tables: tuple[str, ...] = ALL_TABLES) -> Mart:
+               tables: tuple[str, ...] = ALL_TABLES, also: dict[str, DataFrame] | None = None) -> Mart:
     """Full, repeatable rebuild of the landing, dimension and fact tables.
 
     Every rule the chosen ``tables`` depend on is checked before anything
     is published: two different rows for one place, conflicting repair
     donors, empty feeds, bad or fanned-out region names, NULL measures and
-    missing keys.  On success the tables are published in one commit and
-    the star view is registered as a temporary view.
+    missing keys.  On success the tables are published in one commit, along with
+    those in ``also``, and the star view is registered as a temporary view.
     """
     spark = store.spark
     if FACT_TABLE in tables:
-        tables = (*tables, REGION_TABLE)  # a fact's region keys hold only with the regions of its build
+        tables = (*tables, REGION_TABLE, DATE_TABLE)  # a fact's keys hold only with the regions and days of its build
     elif REGION_TABLE in tables:
         on_conflict = "keep"  # several coordinates of a place matter only once facts point to it
     work = checkpoint_root(spark, fallback=f"{store.root}/_work")
@@ -317,10 +317,13 @@ def build_mart(feeds: dict[str, WideFeed], store: TableStore, config: MartConfig
     if DATE_TABLE in tables:
         dates = conform(calendar(date_bounds(s)), schemas.CALENDAR).coalesce(1)
         staged[DATE_TABLE] = store.stage(DATE_TABLE, dates, version)
+    for name, rows in (also or {}).items():
+        staged[name] = store.stage(name, rows, version)
     store.commit(staged, version)
     mart = published_mart(store, config)
-    if REGION_TABLE in tables and FACT_TABLE not in tables:
-        return replace(mart, region=spark.read.parquet(staged[REGION_TABLE]), fact=None)
+    own = {name: spark.read.parquet(staged[t]) for name, t in (("region", REGION_TABLE), ("dates", DATE_TABLE)) if t in staged}
+    if own and FACT_TABLE not in tables:
+        return replace(mart, **own, fact=None)
     if view_name and all(t is not None for t in (mart.region, mart.dates, mart.fact)):
         mart.view().createOrReplaceTempView(view_name)
     return mart
@@ -329,11 +332,11 @@ def build_mart(feeds: dict[str, WideFeed], store: TableStore, config: MartConfig
 def published_mart(store: TableStore, config: MartConfig = DEFAULT) -> Mart:
     """The mart as last published in ``store`` (tables not built are None).
 
-    Regions come from the build that published the fact, since its keys fit no other.
+    Regions and days come from the build that published the fact, since its keys fit no other.
     """
     paths = store.current()
     if FACT_TABLE in paths:
-        paths[REGION_TABLE] = store.published_with(FACT_TABLE)[REGION_TABLE]
+        paths |= {t: path for t, path in store.published_with(FACT_TABLE).items() if t in (REGION_TABLE, DATE_TABLE)}
     spark = store.spark
 
     def table(name):

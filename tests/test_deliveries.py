@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
+from golden import CONFIG, CONFIRMED, DEATHS, RECOVERED, feeds
 from tallymart.plans.deliveries import complete_deliveries, delivery_timeouts
+from tallymart.plans.mart import mart_frames
 from tallymart.sources.store import TableStore
-from tallymart.streaming.deliveries import rebuild_when_complete
+from tallymart.streaming.deliveries import MartKeeper, mart_on_csv_arrival, rebuild_when_complete
 
 T = dt.datetime(2022, 1, 1, 0, 0, 0)
 SCHEMA = "path string, arrived_at timestamp_ntz, size_bytes bigint"
@@ -47,37 +51,53 @@ def test_complete(spark):
                    "incoming/20220102_000_0001": T + dt.timedelta(seconds=601)}
 
 
-def test_stream_builds_newest_complete_once(spark, fresh):
+def written(spark, fresh):
+    """The sightings as a folder of files, one each."""
     data = sightings(spark)
     for i, r in enumerate(data.select("path").collect()):
         data.where(F.col("path") == r[0]).coalesce(1).write.mode("append").parquet(f"{fresh}/in/p={i:02d}")
-    built = []
-    store = TableStore(spark, f"{fresh}/store")
-    got = rebuild_when_complete(spark, f"{fresh}/in/*", store, f"{fresh}/ck", rebuild=built.append,
-                                max_files_per_trigger=2)
+    return f"{fresh}/in/*"
+
+
+def test_stream_builds_newest_complete_once(spark, fresh):
+    asked = []
+    keeper = MartKeeper(TableStore(spark, f"{fresh}/mart"), lambda d: asked.append(d) or feeds(spark), CONFIG)
+    store, source = TableStore(spark, f"{fresh}/store"), written(spark, fresh)
+    got = rebuild_when_complete(spark, source, store, f"{fresh}/ck", keeper, max_files_per_trigger=2)
     assert {r["delivery"] for r in got.collect()} == {"incoming/20220101_000_0000", "incoming/20220102_000_0001"}
-    assert built and built[-1] == "incoming/20220102_000_0001"
-    assert "incoming/20220103_000_0002" not in built
-    again = []
-    rebuild_when_complete(spark, f"{fresh}/in/*", store, f"{fresh}/ck", rebuild=again.append)
-    assert again == []
-
-
-def test_rebuild_reads_the_delivery_csvs(spark, fresh):
-    from tallymart.streaming.deliveries import rebuild_from_csv
-
-    # invented delivery: three small CSV feeds in one folder
-    folder = f"{fresh}/incoming/20220101_000_0000"
-    import os
-
-    os.makedirs(folder)
-    header = "Province/State,Country/Region,Lat,Long,12/30/20,12/31/20\n"
-    for name, rows in {"confirmed": "Ontario,Canada,51.25,-85.25,10,15\n",
-                       "deaths": "Ontario,Canada,51.25,-85.25,1,1\n",
-                       "recovered": "Ontario,Canada,51.25,-85.25,2,4\n"}.items():
-        with open(f"{folder}/{name}.csv", "w", encoding="utf-8") as fh:
-            fh.write(header + rows)
+    assert asked[-1] == keeper.built_from() == "incoming/20220102_000_0001"
+    assert "incoming/20220103_000_0002" not in asked
+    asked.clear()
+    rebuild_when_complete(spark, source, store, f"{fresh}/ck", keeper)
+    assert asked == []
+
+
+def put(folder, delivery, names, confirmed=CONFIRMED, header="Province/State,Country/Region,Lat,Long,12/30/20,12/31/20,1/1/21,1/3/21"):
+    """Write some of an invented delivery's CSV files."""
+    os.makedirs(f"{folder}/{delivery}", exist_ok=True)
+    for name in names:
+        rows = {"confirmed.csv": confirmed, "deaths.csv": DEATHS, "recovered.csv": RECOVERED}.get(name, [])
+        with open(f"{folder}/{delivery}/{name}", "w", encoding="utf-8", newline="") as out:
+            out.write(header + "\r\n")
+            csv.writer(out).writerows(rows)
+
+
+def test_mart_follows_arriving_files(spark, fresh):
+    """Files arrive one by one: an old delivery last, a broken one and one without all files at the end."""
+    folder, three = f"{fresh}/in", ["confirmed.csv", "deaths.csv", "recovered.csv"]
     store = TableStore(spark, f"{fresh}/mart")
-    rebuild_from_csv(spark, fresh, store)("incoming/20220101_000_0000")
-    got = sorted(tuple(r)[-3:] for r in store.read("f_cases").collect())
-    assert got == [(5, 0, 2), (10, 1, 2)]
+    run = lambda n=None: mart_on_csv_arrival(spark, folder, store, f"{fresh}/ck", CONFIG, max_files_per_trigger=n)
+    put(folder, "a/2", three[:2])
+    assert run(1).mart() is None
+    put(folder, "a/2", three[2:])
+    put(folder, "a/4", three[:2])
+    put(folder, "a/3", three, confirmed=[*CONFIRMED, ("Ontario", "Canada", 51.25, -85.25, 10, 15, 12, 99)])
+    put(folder, "a/31", three, confirmed=[("Solo", "Testland", 1.0, 2.0, "many", 1, 1, 1)])
+    put(folder, "a/32", three, header="Province/State,Country/Region,Lat,Long")
+    put(folder, "a/1", [*three, "notes.txt"], confirmed=CONFIRMED[:1])
+    keeper = run(2)
+    assert keeper.built_from() == "a/2"
+    assert {r["delivery"] for r in keeper.rejected().collect()} == {"a/3", "a/31", "a/32"}
+    assert sorted(map(str, keeper.mart().view().collect())) == sorted(map(str, mart_frames(feeds(spark), CONFIG).view().collect()))
+    before = store.current()
+    assert run().store.current() == before

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from tallymart.plans import snapshots
 from tallymart.sources.store import TableStore
-from tallymart.streaming.snapshots import ingest_on_arrival
+from tallymart.streaming.snapshots import ingest_csv_files, ingest_on_arrival
 
 SCHEMA = "file_name string, line_no int, arrived_at timestamp_ntz, id bigint, name string, note string"
 T0 = dt.datetime(2021, 1, 15, 1, 0, 0)
@@ -75,3 +76,39 @@ def test_stream_equals_batch_in_any_batching(spark, fresh):
     before = store.current()
     ingest_on_arrival(spark, f"{src}/*", store, f"{fresh}/ck", max_files_per_trigger=1)
     assert store.current() == before
+
+
+def test_file_that_turns_invalid_is_taken_back(spark, fresh):
+    """Rows arrive one per batch; each file's second row spoils it, the first file's excepted."""
+    rows = [("snapshot_1.csv", 2, T0, 1, "a"), ("snapshot_2.csv", 2, T0, 5, "b"), ("snapshot_2.csv", 3, T0, 5, "c"), ("snapshot_1.csv", 3, T0, 2, "d")]
+    for name, chosen, expected in (("some", rows, [(1, "a"), (2, "d")]), ("none", rows[1:3], [])):
+        for i, r in enumerate(chosen):
+            spark.createDataFrame([(*r, "x")], SCHEMA).coalesce(1).write.parquet(f"{fresh}/{name}/part={i}")
+        store = TableStore(spark, f"{fresh}/store-{name}")
+        got = ingest_on_arrival(spark, f"{fresh}/{name}/*", store, f"{fresh}/ck-{name}", max_files_per_trigger=1)
+        assert sorted(map(tuple, got.collect())) == expected
+    store = TableStore(spark, f"{fresh}/store-before")
+    store.replace({"snapshot": spark.createDataFrame([(8, "old")], "id bigint, name string")})
+    got = ingest_on_arrival(spark, f"{fresh}/none/*", store, f"{fresh}/ck-before", max_files_per_trigger=1)
+    assert got.collect() == [(8, "old")]
+
+
+def test_csv_files_on_arrival(spark, fresh):
+    """Invented files with their columns in different orders."""
+    def put(name, text):
+        with open(f"{fresh}/in/{name}", "w", encoding="utf-8", newline="") as out:
+            out.write(text)
+
+    os.makedirs(f"{fresh}/in")
+    names = [' a, "b" ', "two\r\nlines\n", "é", None]
+    put("snapshot_2.csv", 'note,name,id\n' + ",".join(["x", '" a, ""b"" "', "1"]) + '\n,"two\r\nlines\n",2\nx,é,3\nx,"",4\n')
+    put("snapshot_1.csv", "id,name\n1,old\n")
+    run = lambda: ingest_csv_files(spark, f"{fresh}/in", store, f"{fresh}/ck", max_files_per_trigger=1)
+    store = TableStore(spark, f"{fresh}/store")
+    assert sorted(map(tuple, run().collect())) == list(enumerate(names, 1))
+    put("snapshot_3.csv", "id,name\nmany,x\n")
+    put("snapshot_4.csv", "name\nx\n")
+    put("snapshot_5.txt", "id,name\n9,x\n")
+    assert sorted(map(tuple, run().collect())) == list(enumerate(names, 1))
+    put("snapshot_6.csv", "id,name\n9,x\n")
+    assert run().collect() == [(9, "x")]
