@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
+from pyarrow import parquet
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.sources.store import checkpoint_root, materialize
+from tallymart.sources.store import checkpoint_root, delete_on_exit, materialize, new_version
 
 #: White space that separates words: space and the characters from tab to carriage return.
 BLANKS = "[\\x20\\x09-\\x0D]+"
@@ -41,6 +46,47 @@ def let(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
+    """File system of a shared folder for tasks that read or write files themselves, and the folder's path there."""
+    return fs.FileSystem.from_uri(re.sub("^(file:)?/+", "file:///", folder))
+
+
+def whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    """The rows of each ``block`` together; they follow each other in ``batches``."""
+    number, parts = None, []
+    for batch in batches:
+        blocks = batch["block"].to_numpy()
+        for rows in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(blocks)) + 1):
+            if not len(rows):
+                continue
+            if blocks[rows[0]] != number and parts:
+                yield number, pa.Table.from_batches(parts)
+                parts = []
+            number = int(blocks[rows[0]])
+            parts.append(batch.slice(rows[0], len(rows)))
+    if parts:
+        yield number, pa.Table.from_batches(parts)
+
+
+class BlockFiles:
+    """Rows about blocks of documents, stored so that a task can read those of its own blocks.
+
+    Documents then need no exchange to meet what was found out about them.
+    """
+
+    def __init__(self, rows: DataFrame, name: str):
+        self.folder = f"{checkpoint_root(rows.sparkSession)}/tallymart-{name}-{new_version()}"
+        rows.repartition("block").write.partitionBy("block").parquet(self.folder)
+        delete_on_exit(rows.sparkSession, self.folder)
+
+    def read(self, block: int) -> pa.Table | None:
+        """All rows of a block, or nothing if there are none."""
+        files, root = open_folder(self.folder)
+        found = files.get_file_info(fs.FileSelector(f"{root}/block={block}", allow_not_found=True))
+        tables = [parquet.read_table(f.path, filesystem=files, partitioning=None) for f in found if f.path.endswith(".parquet")]
+        return pa.concat_tables(tables) if tables else None
+
+
 def keyed(docs: DataFrame, name: str) -> DataFrame:
     """A stored copy of ``docs`` with a unique ``row_key``, which repeated ids do not give."""
     return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), name)

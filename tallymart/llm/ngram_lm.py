@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.llm.common import in_blocks, read_table, stored, text_of
+from tallymart.llm.common import BlockFiles, in_blocks, read_table, text_of, whole_blocks
 from tallymart.llm.toxicity import remainder
 
 #: Classes of contexts by the power of two of their count.
@@ -64,29 +64,30 @@ def _cuts(keys: np.ndarray, shards: int) -> np.ndarray:
     return np.concatenate(([0], np.searchsorted(keys, bounds), [len(keys)]))
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers with their first bytes together, then their second bytes and so on, which compresses well."""
+    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
+
+
+def _block(docs: pa.Table) -> Block:
+    return Block(docs["text"].cast(pa.binary()).to_pylist())
+
+
 def _ask(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
     """Per block, order (1: words, 2: pairs) and shard: the distinct keys and their counts in training documents."""
-
-    def question(number: int, texts: list[bytes], train: list[bool]) -> Iterator[pa.RecordBatch]:
-        block = Block(texts)
-        counted = np.array(train)[block.doc].astype(np.float64)
+    for number, docs in whole_blocks(batches):
+        block = _block(docs)
+        counted = docs["train"].to_numpy()[block.doc].astype(np.float64)
         for order, keys, place in ((1, block.words, block.word), (2, block.pairs, block.pair)):
             counts, cuts = np.bincount(place, counted, len(keys)).astype(np.uint32), _cuts(keys, shards)
-            rows = [(number, order, s, keys[a:b].tobytes(), counts[a:b].tobytes()) for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+            rows = [(number, order, s, _packed(keys[a:b]), _packed(counts[a:b])) for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()))], ["block", "rank", "shard", "keys", "counts"])
 
-    number, texts, train = None, [], []
-    for batch in batches:
-        for b, text, t in zip(batch["block"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist(), batch["train"].to_pylist()):
-            if b != number and texts:
-                yield from question(number, texts, train)
-                texts, train = [], []
-            number = b
-            texts.append(text)
-            train.append(t)
-    if texts:
-        yield from question(number, texts, train)
-
 
 def _answer(group: pa.Table) -> pa.Table:
     """Total count of every key asked for, in the order of the questions."""
@@ -95,22 +96,23 @@ def _answer(group: pa.Table) -> pa.Table:
         asked = group.filter(pa.compute.equal(group["rank"], order)).to_pylist()
         if not asked:
             continue
-        parts = [np.frombuffer(r["keys"], np.uint64) for r in asked]
+        parts = [_unpacked(r["keys"], np.uint64) for r in asked]
         keys, place = np.unique(np.concatenate(parts), return_inverse=True)
-        totals = np.bincount(place, np.concatenate([np.frombuffer(r["counts"], np.uint32) for r in asked]), len(keys)).astype(np.uint64)
+        totals = np.bincount(place, np.concatenate([_unpacked(r["counts"], np.uint32) for r in asked]), len(keys)).astype(np.uint64)
         ends = np.cumsum([len(p) for p in parts])
         for k, (r, part, end) in enumerate(zip(asked, parts, ends)):
             own = (int(totals.sum()), int((totals > 0).sum())) if order == 1 and k == 0 else (0, 0)
-            rows.append((r["block"], order, r["shard"], totals[place[end - len(part):end]].tobytes(), *own))
+            rows.append((r["block"], order, r["shard"], _packed(totals[place[end - len(part):end]]), *own))
     return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.int64(), pa.int64()))],
                                 names=["block", "rank", "shard", "totals", "tokens", "types"])
 
 
-def count(docs: DataFrame, shards: int) -> DataFrame:
-    """Answers for all blocks of ``docs`` (``block``, ``text``, ``train``)."""
+def count(docs: DataFrame, shards: int) -> tuple[BlockFiles, int, int]:
+    """Answers for all blocks of ``docs`` (``block``, ``text``, ``train``), and how many training tokens and types there are."""
     questions = docs.select("block", "text", "train").mapInArrow(lambda b: _ask(b, shards), "block long, rank int, shard int, keys binary, counts binary")
-    answers = questions.groupBy("shard").applyInArrow(_answer, "block long, rank int, shard int, totals binary, tokens long, types long")
-    return stored(answers, "ngram-counts")
+    answers = BlockFiles(questions.groupBy("shard").applyInArrow(_answer, "block long, rank int, shard int, totals binary, tokens long, types long"), "ngram-counts")
+    row = docs.sparkSession.read.schema("tokens long, types long").parquet(answers.folder).agg(F.sum("tokens").alias("tokens"), F.sum("types").alias("types")).first()
+    return answers, row["tokens"] or 0, row["types"] or 0
 
 
 def _counts(block: Block, answers: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -118,7 +120,7 @@ def _counts(block: Block, answers: pa.Table) -> tuple[np.ndarray, np.ndarray, np
     found = []
     for order, keys, place in ((1, block.words, block.word), (2, block.pairs, block.pair)):
         rows = sorted((r["shard"], r["totals"]) for r in answers.to_pylist() if r["rank"] == order)
-        totals = np.frombuffer(b"".join(t for _, t in rows), np.uint64)
+        totals = np.concatenate([_unpacked(t, np.uint64) for _, t in rows])
         if len(totals) != len(keys):
             raise RuntimeError("the documents were read in another order than before")
         found.append(totals[place].astype(np.float64))
@@ -131,7 +133,7 @@ def _classes(context: np.ndarray) -> np.ndarray:
 
 def _events(docs: pa.Table, answers: pa.Table, tokens: int) -> pa.Table:
     """Tokens of training documents by class and grouped probabilities, without the document's own counts."""
-    block = Block(docs["text"].cast(pa.binary()).to_pylist())
+    block = _block(docs)
     word, context, pair = _counts(block, answers)
 
     def own(place: np.ndarray) -> np.ndarray:
@@ -166,7 +168,7 @@ def fit_weights(codes: np.ndarray, n: np.ndarray, uniform: float, steps: int = 1
 
 
 def _score(docs: pa.Table, answers: pa.Table, tokens: int, types: int, weights: np.ndarray) -> pa.Table:
-    block = Block(docs["text"].cast(pa.binary()).to_pylist())
+    block = _block(docs)
     word, context, pair = _counts(block, answers)
     w = weights[_classes(context)]
     p = w[:, 0] / (types + 1) + w[:, 1] * word / max(tokens, 1) + w[:, 2] * pair / np.maximum(context, 1)
@@ -185,16 +187,18 @@ def score(docs: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens that occur in training),
     ``train_tokens``, ``base_score`` (words alone, each count raised by one) and ``score``.
     """
-    docs, blocks = in_blocks(docs.withColumn("text", text_of()), BLOCK_BYTES)
-    answers = count(docs, blocks)
-    row = answers.agg(F.sum("tokens").alias("tokens"), F.sum("types").alias("types")).first()
-    tokens, types = row["tokens"] or 0, row["types"] or 0
-    by_block = lambda d, a: d.select("block", "doc_id", "text", "train").groupBy("block").cogroup(a.select("block", "rank", "shard", "totals").groupBy("block"))
-    events = by_block(docs, answers).applyInArrow(lambda d, a: _events(d, a, tokens), "code long, n long")
+    docs, blocks = in_blocks(docs.select("doc_id", "train", text_of().alias("text")), BLOCK_BYTES)
+    answers, tokens, types = count(docs, blocks)
+
+    def each_block(batches: Iterator[pa.RecordBatch], work) -> Iterator[pa.RecordBatch]:
+        for number, rows in whole_blocks(batches):
+            yield from work(rows, answers.read(number)).to_batches()
+
+    events = docs.mapInArrow(lambda b: each_block(b, lambda d, a: _events(d, a, tokens)), "code long, n long")
     events = events.groupBy("code").agg(F.sum("n").alias("n")).toArrow()
     weights = fit_weights(events["code"].to_numpy(), events["n"].to_numpy(), 1 / (types + 1))
-    return by_block(docs, answers).applyInArrow(
-        lambda d, a: _score(d, a, tokens, types, weights),
+    return docs.mapInArrow(
+        lambda b: each_block(b, lambda d, a: _score(d, a, tokens, types, weights)),
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 

@@ -11,9 +11,9 @@ or lost attempts leave nothing that a reader would see.
 from __future__ import annotations
 
 import os
-import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallymart.llm.common import read_table, stored, text_of
+from tallymart.llm.common import open_folder, read_table, stored, text_of
 from tallymart.sources.store import checkpoint_root, new_version
 
 #: Id after the last one of each document.
@@ -35,6 +35,9 @@ LENGTH, ROWS = 2048, 256
 #: Words whose ids a worker remembers.
 REMEMBERED = 1_200_000
 
+#: Words that are encoded as one text.
+TOGETHER = 256
+
 #: Marks that the tokenizer splits off a word that they end.
 MARKS = ".,;:!?"
 
@@ -49,21 +52,38 @@ class WordEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+        # Tokens that begin with a space, which the vocabulary writes as this letter.
+        self.spaced = np.array([(self.tokenizer.id_to_token(k) or "").startswith("Ġ") for k in range(self.tokenizer.get_vocab_size())])
         self.known: dict[str, bytes] = {}
         self.blank: set[str] = set()
         self.marks = dict(zip(MARKS, self._ids(list(MARKS))))
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.kind).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        kind = np.dtype(self.kind).char
+        return [array(kind, e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _spaced_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of each of ``words`` with a space before it, many of them encoded as one text."""
+        found = []
+        parts = [words[k:k + TOGETHER] for k in range(0, len(words), TOGETHER)]
+        for part, encoded in zip(parts, self.tokenizer.encode_batch_fast(["".join([f" {w}" for w in p]) for p in parts], add_special_tokens=False)):
+            ids = np.array(encoded.ids, self.kind)
+            starts = np.flatnonzero(self.spaced[ids])
+            if len(starts) == len(part):
+                flat, at = ids.tobytes(), (starts * ids.itemsize).tolist()
+                found += [flat[a:b] for a, b in zip(at, [*at[1:], len(flat)])]
+            else:  # some word has spaces of its own
+                found += self._ids([f" {w}" for w in part])
+        return found
 
     def _learn(self, words: set[str]) -> None:
         """Remember the ids of words with a space before them."""
         if len(self.known) + len(words) > REMEMBERED:
             self.known.clear()
-        new = words - self.known.keys()
+        new = words.difference(self.known)
         ended = {w for w in new if w[-1:] in self.marks and w[-2:-1].isalpha()}
-        stems = list((new - ended | {w[:-1] for w in ended}) - self.known.keys())
-        self.known.update(zip(stems, self._ids([f" {w}" for w in stems])))
+        stems = list((new - ended | {w[:-1] for w in ended}).difference(self.known))
+        self.known.update(zip(stems, self._spaced_ids(stems)))
         self.known.update([(w, self.known[w[:-1]] + self.marks[w[-1]]) for w in ended])
         self.blank.update(w for w in new if not w or w[0].isspace() or w[-1].isspace())
 
@@ -81,10 +101,6 @@ def encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def _open(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", folder))
-
-
 def _sequences(ids: np.ndarray, real: int) -> pa.RecordBatch:
     """``ids``, a multiple of ``LENGTH`` of which the first ``real`` ones are no padding, as a record batch."""
     mask = pa.array(np.arange(len(ids)) < real)
@@ -95,7 +111,7 @@ def _sequences(ids: np.ndarray, real: int) -> pa.RecordBatch:
 def _write(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str) -> Iterator[pa.RecordBatch]:
     """Write one task's documents; yield a row with the files' names and number of ids."""
     encode = encoder(tokenizer)
-    files, root = _open(folder)
+    files, root = open_folder(folder)
     name = f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}"
     end, size, total = np.array([END], encode.kind), LENGTH * ROWS, 0
     documents = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
@@ -129,7 +145,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str) -> DataFrame
     Returns the list of files in order: ``name``, ``n_ids`` and ``start``, the number of ids before.
     Nulls come first, a null text is empty, and rows that repeat an id are ordered by text.
     """
-    files, root = _open(folder)
+    files, root = open_folder(folder)
     files.create_dir(root, recursive=True)
     order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("text")]
     ordered = docs.select("doc_id", text_of().alias("text")).repartitionByRange(*order).sortWithinPartitions(*order)
@@ -161,7 +177,7 @@ class TokenFile:
 
 
 def _read(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    files, root = _open(folder)
+    files, root = open_folder(folder)
     for file in (row for batch in batches for row in batch.to_pylist()):
         tokens = TokenFile(files, f"{root}/{file['name']}.sequences")
         with files.open_input_file(f"{root}/{file['name']}.documents") as f:
@@ -176,7 +192,7 @@ def _read(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordB
 
 def read_documents(written: DataFrame, folder: str) -> DataFrame:
     """Place, length and checksum (of 32-bit ids) of every document, taken from the files."""
-    return written.repartition("name").mapInArrow(lambda rows: _read(rows, folder), "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return written.repartition(max(1, written.count()), "name").mapInArrow(lambda rows: _read(rows, folder), "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def token_files(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:

@@ -33,7 +33,7 @@ def test_ids_equal_the_tokenizers(spark, data_root, fresh):
 def test_sequences_are_padded_and_masked(spark, fresh):
     docs = spark.createDataFrame([(1, "a b " * 3000)], "doc_id long, text string")
     name = token_files.write_token_files(docs, fresh, PATH).first()
-    files, root = token_files._open(fresh)
+    files, root = token_files.open_folder(fresh)
     file = token_files.TokenFile(files, f"{root}/{name['name']}.sequences")
     ids, mask = file.sequence(name["n_ids"] // token_files.LENGTH)
     assert len(ids) == token_files.LENGTH and mask.sum() == name["n_ids"] % token_files.LENGTH and ids[mask][-1] == 2
