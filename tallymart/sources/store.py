@@ -125,6 +125,11 @@ def materialize(df: DataFrame, name: str, root: str) -> DataFrame:
     """
     path = f"{root}/tallymart-{name}-{new_version()}"
     df.write.parquet(path)
-    files, target = _file_system(df.sparkSession, path)
-    files.deleteOnExit(target)
+    delete_on_exit(df.sparkSession, path)
     return df.sparkSession.read.parquet(path)
+
+
+def delete_on_exit(spark: SparkSession, path: str) -> None:
+    """Delete a working copy that this application made when it ends."""
+    files, target = _file_system(spark, path)
+    files.deleteOnExit(target)
