@@ -88,8 +88,20 @@ class BlockFiles:
 
 
 def keyed(docs: DataFrame, name: str) -> DataFrame:
-    """A stored copy of ``docs`` with a unique ``row_key``, which repeated ids do not give."""
-    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), name)
+    """A stored copy of ``docs`` with a unique ``row_key``, which repeated ids do not give.
+
+    A column that has this name already gets another one until :func:`as_given`.
+    """
+    free = "row_key_"
+    while free in docs.columns:
+        free += "_"
+    names = [free if c.lower() == "row_key" else c for c in docs.columns]
+    return stored(docs.toDF(*names).withColumn("row_key", F.monotonically_increasing_id()), name)
+
+
+def as_given(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """``rows`` of a keyed copy with the columns of ``docs``, as they were named."""
+    return rows.drop("row_key").toDF(*docs.columns)
 
 
 def in_blocks(docs: DataFrame, target: int = 32 << 20) -> tuple[DataFrame, int]:

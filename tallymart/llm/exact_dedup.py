@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.llm.common import keyed, read_table, stored, text_of
+from tallymart.llm.common import as_given, keyed, read_table, stored, text_of
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -76,4 +76,4 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts."""
     rows = keyed(docs, "documents")
     kept = find_copies(rows).where("kept").select("row_key")
-    return rows.join(kept, "row_key", "left_semi").drop("row_key")
+    return as_given(rows.join(kept, "row_key", "left_semi"), docs)

@@ -2,9 +2,10 @@
 
 A source's share of the mix, over its size, is the number of times each of its
 documents is expected in it.  The whole part of that number is taken for certain.
-For the fraction p, every document gets a random number u and the rank
-[u / (1 - u)] / [p / (1 - p)]; the documents of lowest rank are taken until the words
-still missing are reached.
+For the fraction, every document has odds of its own: those of the fraction, times how its length
+compares with the source's average, so that whole long texts are likelier than scraps.  It gets a
+random number u and the rank [u / (1 - u)] / odds; the documents of lowest rank are taken until
+the words still missing are reached.
 
 No source is ever sorted as a whole.  Ranks are counted into bins, running sums over
 the bins find the one bin in which a source's quota ends, and only that bin is sorted.
@@ -15,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymart.llm.common import keyed, read_table, stored, text_of, words_of
+from tallymart.llm.common import as_given, keyed, read_table, stored, text_of, words_of
 from tallymart.operators.numbering import sequence_numbers
 
 #: Bins of ranks per source.
@@ -25,11 +26,11 @@ MOST_COPIES = 3
 
 
 def measure_sources(sizes: DataFrame) -> DataFrame:
-    """``source``, ``source_size`` and ``weight``: 1, 2, 3, repeating in code-point order, null last."""
-    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    """``source``, ``source_size``, ``usual_size`` and ``weight``: 1, 2, 3, repeating in code-point order, null last."""
+    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.avg("size").alias("usual_size"))
     order = [F.col("source").isNull(), F.col("source")]
     return sequence_numbers(sources, order, "place").select(
-        "source", "source_size", ((F.col("place") - 1) % 3 + 1).cast("double").alias("weight"))
+        "source", "source_size", "usual_size", ((F.col("place") - 1) % 3 + 1).cast("double").alias("weight"))
 
 
 def set_targets(sources: DataFrame, total: float | None = None) -> DataFrame:
@@ -67,13 +68,15 @@ def take(docs: DataFrame, sources: DataFrame, seed: int = 7) -> DataFrame:
     """
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rated = docs.join(
-        sources.select(F.col("source").alias("_source"), "source_size", "target", expected.alias("expected")),
+        sources.select(F.col("source").alias("_source"), "source_size", "usual_size", "target", expected.alias("expected")),
         F.col("source").eqNullSafe(F.col("_source")),
     )
     certain = F.floor("expected")
     chance = F.col("expected") - certain
     u = _uniform(seed, "doc_id", "fingerprint")
-    rank = (u / (1 - u)) / (chance / (1 - chance))
+    # A text without words counts as one word, so that it has odds at all.
+    odds = chance / (1 - chance) * F.greatest("size", F.lit(1)) / F.greatest("usual_size", F.lit(1.0))
+    rank = (u / (1 - u)) / odds
     ranked = rated.withColumn("certain", certain).withColumn("rank", F.when(chance > 0, rank)).withColumn(
         "bin", F.floor(F.col("rank") / (1 + F.col("rank")) * BINS))
 
@@ -126,6 +129,7 @@ def mixed(docs: DataFrame, seed: int = 7) -> DataFrame:
     """The mix itself: rows of ``docs``, each as often as it was taken."""
     rows = keyed(docs, "documents")
     taken = mix(rows.select("row_key", "doc_id", "source", "text"), seed).where("copies > 0").select("row_key", "copies")
-    names = [F.col(f"`{c}`") for c in docs.columns]
+    names = [F.col(f"`{c}`") for c in rows.columns if c != "row_key"]
     nested = rows.select("row_key", F.struct(*names).alias("_doc"))
-    return nested.join(taken, "row_key").select("_doc", F.explode(F.sequence(F.lit(1), "copies")).alias("_copy")).select("_doc.*")
+    repeated = nested.join(taken, "row_key").select("_doc", F.explode(F.sequence(F.lit(1), "copies")).alias("_copy"))
+    return as_given(repeated.select("_doc.*"), docs)

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.llm.common import keyed, read_table, stored
+from tallymart.llm.common import as_given, keyed, read_table, stored
 
 #: Words in a shingle.
 SHINGLE = 5
@@ -338,4 +338,4 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each class."""
     rows = keyed(docs, "documents")
     kept = classify(rows).where("kept").select("row_key")
-    return rows.join(kept, "row_key", "left_semi").drop("row_key")
+    return as_given(rows.join(kept, "row_key", "left_semi"), docs)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymart.llm.common import keyed, let, read_table, stored, text_of, words_of
+from tallymart.llm.common import as_given, keyed, let, read_table, stored, text_of, words_of
 
 #: Words in a window that counts as a repeated passage.
 WINDOW = 5
@@ -123,4 +123,4 @@ def keep_good(docs: DataFrame, policy: str = "v1") -> DataFrame:
     """The documents that fail no rule of the policy, with their own columns."""
     rows = keyed(docs, "documents")
     good = write_ledger(measure(rows)).where(passes(policy)).select("row_key")
-    return rows.join(good, "row_key", "left_semi").drop("row_key")
+    return as_given(rows.join(good, "row_key", "left_semi"), docs)

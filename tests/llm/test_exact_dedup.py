@@ -32,3 +32,8 @@ def test_filter_keeps_one_row_of_each_text(spark):
     docs = spark.createDataFrame([(1, "a", "x"), (1, "a", "x"), (2, "A", None), (3, None, "y")], "doc_id long, text string, digest string")
     assert sorted(exact_dedup.drop_copies(docs).collect(), key=str) == [(2, "A", None), (3, None, "y")]
     assert exact_dedup.drop_copies(docs.limit(0)).collect() == []
+
+
+def test_a_column_named_like_the_key_survives(spark):
+    docs = spark.createDataFrame([(1, "a", 7), (2, "A", 8)], "doc_id long, text string, row_key int")
+    assert exact_dedup.drop_copies(docs).collect() == [(2, "A", 8)]
