@@ -2,8 +2,8 @@
 
 A source's share of the mix, over its size, is the number of times each of its
 documents is expected in it.  The whole part of that number is taken for certain.
-For the fraction, every document has odds of its own: those of the fraction, times how its length
-compares with the source's average, so that whole long texts are likelier than scraps.  It gets a
+For the fraction, every document has odds of its own: those of the fraction, times the square root
+of its length over the source's average, so that whole long texts are likelier than scraps.  It gets a
 random number u and the rank [u / (1 - u)] / odds; the documents of lowest rank are taken until
 the words still missing are reached.
 
@@ -75,7 +75,7 @@ def take(docs: DataFrame, sources: DataFrame, seed: int = 7) -> DataFrame:
     chance = F.col("expected") - certain
     u = _uniform(seed, "doc_id", "fingerprint")
     # A text without words counts as one word, so that it has odds at all.
-    odds = chance / (1 - chance) * F.greatest("size", F.lit(1)) / F.greatest("usual_size", F.lit(1.0))
+    odds = chance / (1 - chance) * F.sqrt(F.greatest("size", F.lit(1)) / F.greatest("usual_size", F.lit(1.0)))
     rank = (u / (1 - u)) / odds
     ranked = rated.withColumn("certain", certain).withColumn("rank", F.when(chance > 0, rank)).withColumn(
         "bin", F.floor(F.col("rank") / (1 + F.col("rank")) * BINS))

@@ -28,8 +28,8 @@ from tallymart.llm.common import NameFilter, read_table, stored
 LONGEST, OCCURRENCES = 3, 10
 #: Percentage of a phrase's occurrences from which on a longer phrase that holds it takes its place.
 COVERED = 50
-#: Phrases reported per language.
-REPORTED = 2000
+#: Phrases reported per language, and parts of a language that are ranked on their own first.
+REPORTED, PARTS = 2000, 64
 #: Language of documents that name none.
 NO_LANGUAGE = "und"
 #: Words in a shard.
@@ -225,8 +225,11 @@ def collocations(docs: DataFrame) -> DataFrame:
     counts = stored(count_phrases(docs), "phrase-counts")
     total = counts.where("length = 1").groupBy("lang").agg(F.sum("n").alias("n"))
     kept = drop_covered(stored(score_phrases(counts.where(F.col("n") >= OCCURRENCES)), "scored-phrases"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = kept.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= REPORTED)
+    order = [F.desc("score"), F.desc("a"), F.col("phrase")]
+    # A language's best phrases are among the best of its parts, so no task ranks a whole language.
+    best = kept.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(PARTS)))
+    for keys in (["lang", "part"], ["lang"]):
+        best = best.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long")).where(F.col("rank") <= REPORTED)
     return best.join(total, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 

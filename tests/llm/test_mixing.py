@@ -35,13 +35,13 @@ def test_odd_rows_and_columns(spark):
 
 
 def test_longer_documents_are_likelier(spark):
-    """A source of 4,000 texts, half of them three times as long, of which about half the words are taken."""
-    docs = spark.createDataFrame([(k, "a", "w " * (30 if k % 2 else 10)) for k in range(4000)] + [(-k, "b", "w " * 20) for k in range(1, 3001)], "doc_id long, source string, text string")
+    """A source of 4,000 texts, half of them nine times as long, of which about half the words are taken."""
+    docs = spark.createDataFrame([(k, "a", "w " * (90 if k % 2 else 10)) for k in range(4000)] + [(-k, "b", "w " * 70) for k in range(1, 3001)], "doc_id long, source string, text string")
     got = mixing.mix(docs).where("source = 'a'").groupBy("size").agg(F.avg("copies").alias("share")).collect()
     share = {r["size"]: r["share"] for r in got}
     odds = {n: p / (1 - p) for n, p in share.items()}
-    assert 0.3 < share[10] < share[30] < 0.8
-    assert odds[30] / odds[10] == pytest.approx(3, rel=0.3)
+    assert 0.1 < share[10] < share[90] < 0.9
+    assert odds[90] / odds[10] == pytest.approx(3, rel=0.3)
 
 
 def test_columns_keep_their_names(spark):
