@@ -183,6 +183,7 @@ def _score(docs: pa.Table, answers: pa.Table, tokens: int, types: int, weights:
 def score(docs: DataFrame) -> DataFrame:
     """Log10 probability of every text of ``docs`` (``doc_id``, ``text``, ``train``).
 
+    ``docs`` must give its rows in the same order whenever it is read, as stored tables do.
     Counts come from the rows with ``train``.  A null text is empty and has its end only.
     Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens that occur in training),
     ``train_tokens``, ``base_score`` (words alone, each count raised by one) and ``score``.

@@ -1,9 +1,11 @@
 from __future__ import annotations
 
 import math
+import random
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tallymart.llm import ngram_lm
@@ -51,3 +53,22 @@ def test_odd_rows(spark):
     assert sorted(r["n_tokens"] for r in ngram_lm.score(docs).collect()) == [1, 1, 9001, 9001]
     assert ngram_lm.score(docs.limit(0)).collect() == []
     assert len(ngram_lm.score(docs.where("not train")).collect()) == 1
+
+
+def test_score_is_the_mixture_of_shares(spark, monkeypatch):
+    """Every text's score from plain counts, with weights that the test sets."""
+    weights = np.tile([0.2, 0.3, 0.5], (ngram_lm.CLASSES, 1))
+    monkeypatch.setattr(ngram_lm, "fit_weights", lambda *_: weights)
+    monkeypatch.setattr(ngram_lm, "BLOCK_BYTES", 400)
+    rng = random.Random(11)
+    rows = [(k, " ".join(rng.choices("aAbcdefgh", k=rng.randint(0, 30))), k % 4 != 1) for k in range(150)] + [(150, None, True), (151, "a unseen b", False)]
+    words, pairs, before = Counter(), Counter(), lambda t: [b"", *t[:-1]]
+    for _, text, train in rows:
+        if train:
+            words.update(tokens(text))
+            pairs.update(zip(before(tokens(text)), tokens(text)))
+    total, types = sum(words.values()), len(words)
+    share = lambda a, b: 0.2 / (types + 1) + 0.3 * words[b] / total + 0.5 * pairs[a, b] / max(words[a], 1)
+    expected = {k: sum(math.log10(share(a, b)) for a, b in zip(before(tokens(t)), tokens(t))) for k, t, _ in rows}
+    docs = spark.createDataFrame(rows, "doc_id long, text string, train boolean").coalesce(1)
+    assert {r["doc_id"]: r["score"] for r in ngram_lm.score(docs).collect()} == pytest.approx(expected)
