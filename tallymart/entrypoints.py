@@ -68,8 +68,8 @@ def _stream_source(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parque[t]"
 
 
-def _view(spark, folder) -> DataFrame:
-    return mart.mart_frames(_feeds(spark, folder)).view()
+def _view(spark, folder, start=None, end=None) -> DataFrame:
+    return mart.mart_frames(_feeds(spark, folder), start=start, end=end).view()
 
 
 # ---- feeds and long series -------------------------------------------------
@@ -253,13 +253,14 @@ def star_view(spark, folder):
 
 def country_totals(spark, folder):
     """Per country: totals of the standard date range straight from the landing rows."""
-    rows = build_landing_rows(_feeds(spark, folder))
+    rows = build_landing_rows(_feeds(spark, folder), start=REPORT_START, end=REPORT_END)
     return reports.landing_country_totals(reports.filter_date_range(rows, REPORT_START, REPORT_END))
 
 
 def country_report(spark, folder):
     """The dashboard's country table for the standard request."""
-    return reports.country_report(_view(spark, folder), REPORT_START, REPORT_END, REPORT_COUNTRY)
+    view = _view(spark, folder, REPORT_START, REPORT_END)
+    return reports.country_report(view, REPORT_START, REPORT_END, REPORT_COUNTRY)
 
 
 def kpi_totals(spark, folder):
@@ -269,7 +270,8 @@ def kpi_totals(spark, folder):
 
 def cumulative_series(spark, folder):
     """Trend line of the standard request: running totals over all history, cut to the range."""
-    return reports.cumulative_series(_view(spark, folder), REPORT_START, REPORT_END, REPORT_COUNTRY)
+    view = _view(spark, folder, end=REPORT_END)  # totals run from the first day
+    return reports.cumulative_series(view, REPORT_START, REPORT_END, REPORT_COUNTRY)
 
 
 def daily_totals(spark, folder):
@@ -294,7 +296,7 @@ def preview_rows(spark, folder):
 
 def view_slice(spark, folder):
     """Star-view rows of one country in the standard date range."""
-    m = mart.mart_frames(_feeds(spark, folder))
+    m = mart.mart_frames(_feeds(spark, folder), start=REPORT_START, end=REPORT_END)
     return reports.filter_country(m.view(REPORT_START, REPORT_END), SLICE_COUNTRY)
 
 

@@ -59,6 +59,21 @@ class SeriesSet:
     def last_date(self) -> Column:
         return self._axis_end(-1)
 
+    def days_between(self, start, end) -> tuple[Column, Column]:
+        """First position and number of positions that hold the days from ``start`` to ``end``.
+
+        Both depend on the row's own feed axis.  An end that is ``None`` is open.
+        """
+        low, high = _as_date(start) or _dt.date.min, _as_date(end) or _dt.date.max
+        first = count = F.lit(0)
+        for feed, axis in self.axes.items():
+            inside = [i for i, day in enumerate(axis) if low <= day <= high]
+            if inside:
+                of_feed = F.col(FEED) == F.lit(feed)
+                first = F.when(of_feed, F.lit(inside[0])).otherwise(first)
+                count = F.when(of_feed, F.lit(inside[-1] - inside[0] + 1)).otherwise(count)
+        return first, count
+
     def _axis_end(self, i: int) -> Column:
         branches = None
         for feed, axis in self.axes.items():
@@ -70,6 +85,10 @@ class SeriesSet:
         return branches if branches is not None else F.lit(None).cast("date")
 
 
+def _as_date(day) -> _dt.date | None:
+    return _dt.date.fromisoformat(day) if isinstance(day, str) else day
+
+
 def _axis_lookup(axis: tuple[_dt.date, ...], pos: Column) -> Column:
     contiguous = all((b - a).days == 1 for a, b in zip(axis, axis[1:]))
     if contiguous:
@@ -155,16 +174,22 @@ def fail_on_conflicts(s: SeriesSet) -> SeriesSet:
 
 
 def explode_days(s: SeriesSet, *, signed: bool = True, keep_counts: bool = True,
-                 keep_signed: bool = False) -> DataFrame:
+                 keep_signed: bool = False, start=None, end=None) -> DataFrame:
     """One row per series row and day: date, n_cases and the daily change.
 
     ``delta`` is the count minus the previous day column's count; the first
     day keeps its count; NULL when either is NULL.  With ``signed=False``
-    negatives become 0 (NULL stays NULL).
+    negatives become 0 (NULL stays NULL).  With ``start`` or ``end``, other days
+    never become rows; the first day kept still counts from the day before it.
     """
     base = [c for c in s.df.columns if c != COUNTS]
-    exploded = s.df.select(*base, F.col(COUNTS), F.posexplode(COUNTS).alias("_pos", "_n"))
-    pos = F.col("_pos")
+    if start is None and end is None:
+        first, days = F.lit(0), F.col(COUNTS)
+    else:
+        first, count = s.days_between(start, end)
+        days = F.slice(COUNTS, first + 1, count)
+    exploded = s.df.select(*base, F.col(COUNTS), F.posexplode(days).alias("_pos", "_n"))
+    pos = F.col("_pos") + first
     change = F.when(pos == 0, F.col("_n")).otherwise(
         F.col("_n") - F.get(F.col(COUNTS), pos - 1)
     )

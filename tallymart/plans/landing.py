@@ -72,11 +72,11 @@ def clean_series(feeds: dict[str, WideFeed], config: MartConfig = DEFAULT, *,
     return s
 
 
-def landing_rows(s: SeriesSet, config: MartConfig = DEFAULT) -> DataFrame:
-    """Steps 3-4: long landing rows (feed, place, date, floored delta)."""
+def landing_rows(s: SeriesSet, config: MartConfig = DEFAULT, start=None, end=None) -> DataFrame:
+    """Steps 3-4: long landing rows (feed, place, date, floored delta) of the days from ``start`` to ``end``."""
     if CONFLICT in s.df.columns:
         s = s.with_df(s.df.drop(CONFLICT))
-    long_rows = explode_days(s, signed=False, keep_counts=False)
+    long_rows = explode_days(s, signed=False, keep_counts=False, start=start, end=end)
     return long_rows.select(
         FEED,
         normalize_unknown(F.col(PROVINCE), config.unknown_value, config.unknown_label).alias(PROVINCE),
@@ -89,9 +89,9 @@ def landing_rows(s: SeriesSet, config: MartConfig = DEFAULT) -> DataFrame:
 
 
 def build_landing_rows(feeds: dict[str, WideFeed], config: MartConfig = DEFAULT,
-                       repair: bool = True) -> DataFrame:
-    """All landing rows of all feeds, failing lazily on duplicate places."""
-    return landing_rows(clean_series(feeds, config, repair=repair), config)
+                       repair: bool = True, start=None, end=None) -> DataFrame:
+    """Landing rows of all feeds from ``start`` to ``end``, failing lazily on duplicate places."""
+    return landing_rows(clean_series(feeds, config, repair=repair), config, start, end)
 
 
 def landing_table_name(feed: str) -> str:

@@ -150,8 +150,8 @@ def checked_region(region: DataFrame, config: MartConfig = DEFAULT, on_conflict:
     return out.select(*REGION_COLUMNS)
 
 
-def daily_measures(s: SeriesSet, config: MartConfig = DEFAULT) -> DataFrame:
-    """Per (date, country, province): each feed's summed daily change.
+def daily_measures(s: SeriesSet, config: MartConfig = DEFAULT, start=None, end=None) -> DataFrame:
+    """Per (date, country, province): each feed's summed daily change, from ``start`` to ``end`` if given.
 
     A measure sums its own feed's changes, other feeds' rows counting 0 and
     NULL changes skipped, so it is NULL only when every row of the group is
@@ -161,7 +161,7 @@ def daily_measures(s: SeriesSet, config: MartConfig = DEFAULT) -> DataFrame:
     long rows.
     """
     by_place = _normalized(s, config).df.repartition(COUNTRY, PROVINCE)
-    long_rows = explode_days(s.with_df(by_place), signed=False, keep_counts=False)
+    long_rows = explode_days(s.with_df(by_place), signed=False, keep_counts=False, start=start, end=end)
     return long_rows.groupBy("date", COUNTRY, PROVINCE).agg(
         *[
             F.sum(F.when(F.col(FEED) == F.lit(f), F.col("delta")).otherwise(F.lit(0).cast("bigint"))).alias(m)
@@ -241,9 +241,12 @@ class Mart:
 
 
 def mart_frames(feeds: dict[str, WideFeed], config: MartConfig = DEFAULT, *, repair: bool = True,
-                on_conflict: str = "error") -> Mart:
+                on_conflict: str = "error", start=None, end=None) -> Mart:
     """Mart over the feeds whose plans fail on any rule breach.
 
+    With ``start`` or ``end`` (inclusive), only days within them become landing and fact
+    rows, and only these are checked for missing measures.  Dimensions stay whole.
+
     The cleaned place rows (the feeds de-duplicated into arrays, a fraction
     of the wide input's size) are written once to the shared checkpoint
     folder; the dimensions and the fact all read them from there instead of
@@ -252,9 +255,9 @@ def mart_frames(feeds: dict[str, WideFeed], config: MartConfig = DEFAULT, *, rep
     s = clean_series(feeds, config, repair=repair, check=True)
     s = s.with_df(materialize(s.df, "series", checkpoint_root(s.df.sparkSession)))
     region = checked_region(region_dimension(s, config, on_conflict), config, on_conflict)
-    fact = checked_fact(fact_table(daily_measures(s, config), region, config), config)
+    fact = checked_fact(fact_table(daily_measures(s, config, start, end), region, config), config)
     dates = calendar(date_bounds(s))
-    return Mart(landing_rows(s, config), region, dates, fact, config)
+    return Mart(landing_rows(s, config, start, end), region, dates, fact, config)
 
 
 LANDING_TABLES = tuple(landing_table_name(f) for f in DEFAULT.feeds)

@@ -101,6 +101,29 @@ def _range_totals(pairs: DataFrame, grid: DataFrame, scope_col: Column) -> DataF
     )
 
 
+def range_tables(ranges: DataFrame, grid: DataFrame) -> DataFrame:
+    """``countries`` of each date range (``lo``, ``hi``): the country table as an array, with ordinals.
+
+    The grid has every country on every day, so a day's prefix sums form an array in which a
+    country always has the same place.  A range takes the arrays of two days and subtracts
+    them; countries without data in the range are left out before the rest are numbered.
+    """
+    sums = F.sort_array(F.collect_list(F.struct(SCOPE, *[f"p_{m}" for m in MEASURES], "n_days")))
+    by_day = grid.groupBy("date").agg(sums.alias("upto")).withColumn("next_day", F.date_add("date", 1))
+    ends = by_day.select(F.col("date").alias("hi"), "upto")
+    starts = by_day.select(F.col("next_day").alias("lo"), F.col("upto").alias("before"))
+
+    def in_range(country: Column, place: Column) -> Column:
+        earlier = F.get(F.col("before"), place)
+        change = {c: country[c] - F.coalesce(earlier[c], F.lit(0)) for c in (*[f"p_{m}" for m in MEASURES], "n_days")}
+        return F.struct(country[SCOPE].alias(COUNTRY), *[change[f"p_{m}"].alias(m) for m in MEASURES], change["n_days"].alias("n_days"))
+
+    totals = ranges.join(ends, "hi").join(starts, "lo", "left").select("lo", "hi", F.transform("upto", in_range).alias("totals"))
+    reported = totals.select("lo", "hi", F.filter("totals", lambda c: c["n_days"] > 0).alias("reported"))
+    numbered = F.transform("reported", lambda c, k: F.struct((k + 1).alias("ordinal"), *[c[f].alias(f) for f in (COUNTRY, *MEASURES)]))
+    return reported.select("lo", "hi", numbered.alias("countries"))
+
+
 def country_days(view: DataFrame) -> DataFrame:
     """Per-country daily totals, checkpointed.
 
@@ -121,7 +144,8 @@ def batch_country_reports(view: DataFrame, requests: DataFrame, config: MartConf
     """request_id, ordinal, country_region and totals for every request.
 
     Ordinals count the countries with view rows in the request's range, in
-    code-point order, before the request's country filter.
+    code-point order, before the request's country filter.  Countries are ranked
+    once per distinct range, and a request becomes only the rows that it returns.
     """
     per_country = country_days(view)
     first, last = _span(per_country)
@@ -129,17 +153,11 @@ def batch_country_reports(view: DataFrame, requests: DataFrame, config: MartConf
     if first is None:
         return spark.createDataFrame([], "request_id bigint, ordinal int, country_region string, "
                                          "confirmed bigint, recovered bigint, deaths bigint")
-    daily = per_country.withColumnRenamed(COUNTRY, SCOPE)
-    grid = prefix_grid(daily, first, last)
+    grid = prefix_grid(per_country.withColumnRenamed(COUNTRY, SCOPE), first, last)
     req = clamp_requests(requests, first, last, config).where("has_days")
-    at_end = grid.withColumnRenamed(SCOPE, COUNTRY)
-    pairs = req.select("request_id", F.col(SCOPE).alias("wanted"), "lo", "hi").join(
-        at_end, F.col("hi") == at_end["date"]
-    ).drop("date")
-    totals = _range_totals(pairs, grid, F.col(COUNTRY)).where(F.col("days_in_range") > 0)
-    by_name = Window.partitionBy("request_id").orderBy(COUNTRY)
-    ranked = totals.withColumn("ordinal", F.row_number().over(by_name).cast("int"))
-    chosen = ranked.where(F.col("wanted").isNull() | (F.col("wanted") == F.col(COUNTRY)))
+    tables = range_tables(req.select("lo", "hi").distinct(), grid)
+    wanted = F.filter("countries", lambda c: F.col(SCOPE).isNull() | (c[COUNTRY] == F.col(SCOPE)))
+    chosen = req.join(tables, ["lo", "hi"]).select("request_id", F.inline(wanted))
     return chosen.select("request_id", "ordinal", COUNTRY, *MEASURES)
 
 
