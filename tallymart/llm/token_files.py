@@ -10,6 +10,7 @@ or lost attempts leave nothing that a reader would see.
 
 from __future__ import annotations
 
+import gc
 import os
 import uuid
 import zlib
@@ -79,7 +80,7 @@ class WordEncoder:
     def _learn(self, words: set[str]) -> None:
         """Remember the ids of words with a space before them."""
         if len(self.known) + len(words) > REMEMBERED:
-            self.known.clear()
+            self.known = {w: self.known[w] for w in words.intersection(self.known)}
         new = words.difference(self.known)
         ended = {w for w in new if w[-1:] in self.marks and w[-2:-1].isalpha()}
         stems = list((new - ended | {w[:-1] for w in ended}).difference(self.known))
@@ -88,6 +89,19 @@ class WordEncoder:
         self.blank.update(w for w in new if not w or w[0].isspace() or w[-1].isspace())
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text.
+
+        Python's cycle collector rests meanwhile: it would go through millions of words that form no cycles.
+        """
+        collecting = gc.isenabled()
+        gc.disable()
+        try:
+            return self._encode(texts)
+        finally:
+            if collecting:
+                gc.enable()
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
         parts = [text.split(" ") for text in texts]
         self._learn(set().union(*parts))
         parts = [p if self.blank.isdisjoint(p) else [t] for t, p in zip(texts, parts)]
