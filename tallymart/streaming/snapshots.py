@@ -1,8 +1,9 @@
 """Load snapshot files as their lines arrive (file-arrival ingestion).
 
-Lines of delivered snapshot files stream in.  Each micro-batch's lines are
-kept (per batch, replay-safe), the log rows of the files it touched are
-recomputed, and when the newest valid file differs from the one loaded, the
+Lines of delivered snapshot files stream in.  Each micro-batch writes the files
+it touched anew, as far as they have arrived, and a log with one row per file tells where
+each file lies.  A batch thus reads its own lines and the files that it adds to,
+however many lines came before.  When the newest valid file differs from the one loaded, the
 snapshot table is replaced with it in one commit.  The result after the stream equals the
 batch load (:func:`tallymart.plans.snapshots.refresh_snapshot`) over all
 lines, however the lines were batched.  A file that turns invalid after it was loaded, because more
@@ -35,7 +36,7 @@ LINES_SCHEMA = "file_name string, line_no int, arrived_at timestamp_ntz, id bigi
 
 LOG_SCHEMA = (
     "file_name string, arrived_at timestamp_ntz, n_rows bigint, null_ids bigint, duplicate_ids bigint, "
-    "long_names bigint, accepted boolean"
+    "long_names bigint, accepted boolean, batch long, path string"
 )
 LOADS_SCHEMA = "file_name string, n_rows bigint, seq long, before string"
 # Columns of Spark's binary file source.
@@ -43,12 +44,10 @@ FILES_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 
 
 class SnapshotIngest:
-    """State of one ingestion: lines by batch, the per-file log, the loads.
+    """State of one ingestion: the files as far as they have arrived, the log of files, the loads.
 
-    Each micro-batch re-validates only the files it brought lines for: their
-    lines are read back by a semi-join on the batch's file names, and their
-    log rows replace the old ones in a per-file log table (one row per file).
-    The newest valid file is then a maximum over that small table.
+    Every batch writes its state into folders of its own and starts from the state of the batch
+    before it, so a batch that is run again after a failure counts no line twice.
     """
 
     def __init__(self, store: TableStore, table: str = SNAPSHOT_TABLE,
@@ -57,7 +56,6 @@ class SnapshotIngest:
         self.table = table
         self.max_name_length = max_name_length
         self.batches = BatchLog(store.spark, f"{store.root}/_ingest/{table}")
-        self.log_table = f"{table}_load_log"
 
     def loaded(self, upto: int) -> tuple[str | None, int, str | None] | None:
         """File and number of rows of the last load, and the table's folder before the first one."""
@@ -65,26 +63,47 @@ class SnapshotIngest:
         last = loads.orderBy(F.col("seq").desc()).select("file_name", "n_rows", "before").first()
         return tuple(last) if last else None
 
+    def files(self, upto: int | None = None) -> DataFrame:
+        """One row per file that arrived (before batch ``upto``): its counts, and where its lines lie."""
+        logs = self.batches.paths("log", upto)
+        reader = self.store.spark.read.schema(LOG_SCHEMA)
+        return reader.parquet(logs[-1]) if logs else self.store.spark.createDataFrame([], LOG_SCHEMA)
+
+    def _whole_files(self, arrived: DataFrame, known: DataFrame) -> DataFrame:
+        """The lines in ``arrived`` with the earlier lines of the same files."""
+        span = arrived.agg(F.min("file_name").alias("first"), F.max("file_name").alias("last")).first()
+        places = known.join(arrived.select("file_name").distinct(), "file_name", "left_semi").select("file_name", "batch", "path")
+        folders = [r["path"] for r in places.select("path").distinct().collect()]
+        if not folders:
+            return arrived
+        earlier = self.store.spark.read.schema(f"{LINES_SCHEMA}, batch long").parquet(*folders)
+        # Folders are sorted by file, so the span of names lets the scan skip most of them.
+        earlier = earlier.where(F.col("file_name").between(span["first"], span["last"]))
+        return arrived.unionByName(earlier.join(places, ["file_name", "batch"], "left_semi").drop("batch"))
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        own = self.batches.write("lines", batch.select(*[c.split()[0] for c in LINES_SCHEMA.split(", ")]), batch_id)
-        lines = self.batches.read("lines", LINES_SCHEMA, batch_id + 1)
-        touched = spark.read.parquet(own).select("file_name").distinct()
-        fresh = load_log(lines.join(touched, "file_name", "left_semi"), self.max_name_length).drop("newest_valid")
-        log = self.store.read(self.log_table) if self.store.exists(self.log_table) else spark.createDataFrame([], LOG_SCHEMA)
-        merged = log.join(touched, "file_name", "left_anti").unionByName(fresh)
-        self.store.replace({self.log_table: merged})
-        merged = self.store.read(self.log_table)
-        newest = merged.where("accepted").orderBy(F.col("file_name").desc()).select("file_name", "n_rows").first()
+        columns = [c.split()[0] for c in LINES_SCHEMA.split(", ")]
+        arrived = spark.read.parquet(self.batches.write("lines", batch.select(*columns), batch_id, record=False))
+        known = self.files(batch_id)
+        whole = self._whole_files(arrived, known).withColumn("batch", F.lit(batch_id).cast("long"))
+        path = self.batches.write("files", whole.repartitionByRange("file_name").sortWithinPartitions("file_name"), batch_id, record=False)
+        fresh = load_log(spark.read.parquet(path), self.max_name_length).drop("newest_valid").withColumns(
+            {"batch": F.lit(batch_id).cast("long"), "path": F.lit(path)})
+        self.batches.write("log", known.join(fresh, "file_name", "left_anti").unionByName(fresh), batch_id)
+        valid = self.files(batch_id + 1).where("accepted").orderBy(F.col("file_name").desc())
+        found = valid.select("file_name", "n_rows", "batch", "path").first()
+        newest = found and found[:2]
         last = self.loaded(batch_id)
-        if (tuple(newest) if newest else (None, 0)) == (last[:2] if last else (None, 0)):
+        if (newest or (None, 0)) == (last[:2] if last else (None, 0)):
             return
         before = last[2] if last else self.store.current().get(self.table)
         if newest is not None:
-            rows = select_columns(lines.where(F.col("file_name") == newest["file_name"]), SNAPSHOT_COLUMNS)
+            lines = spark.read.parquet(found["path"]).where(F.col("file_name") == found["file_name"])
+            rows = select_columns(lines, SNAPSHOT_COLUMNS)
             seen = Observation(f"snapshot_batch_{batch_id}")
             self.store.replace({self.table: rows.observe(seen, F.count(F.lit(1)).alias("rows"))})
-            _log.info("batch %d: loaded %d rows of %s", batch_id, seen.get["rows"], newest["file_name"])
+            _log.info("batch %d: loaded %d rows of %s", batch_id, seen.get["rows"], found["file_name"])
         elif before is not None:
             self.store.commit({self.table: before}, new_version())
         else:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymart.plans import snapshots
 from tallymart.sources.store import TableStore
-from tallymart.streaming.snapshots import ingest_csv_files, ingest_on_arrival
+from tallymart.streaming.snapshots import SnapshotIngest, ingest_csv_files, ingest_on_arrival
 
 SCHEMA = "file_name string, line_no int, arrived_at timestamp_ntz, id bigint, name string, note string"
 T0 = dt.datetime(2021, 1, 15, 1, 0, 0)
@@ -93,6 +93,22 @@ def test_file_that_turns_invalid_is_taken_back(spark, fresh):
     assert got.collect() == [(8, "old")]
 
 
+def test_batch_reads_only_files_it_adds_to(spark, fresh):
+    """Twelve invented files of one line, then a second line for one of them; the last batch is also run twice."""
+    ingest = SnapshotIngest(TableStore(spark, fresh))
+    names = [f"snapshot_{i:02}.csv" for i in range(12)]
+    batches = [[(n, 2, T0, 1, n, "x") for n in names], [(names[11], 3, T0, 1, "again", "x")], [(names[10], 3, T0, 2, "more", "x")]]
+    for number in (0, 1, 2, 2):
+        ingest.process(spark.createDataFrame(batches[number], SCHEMA), number)
+    written = [ingest.files(k) for k in (1, 2, 3)]
+    assert [log.count() for log in written] == [12, 12, 12]
+    kept = {r["file_name"]: (r["n_rows"], r["accepted"], r["batch"]) for r in written[-1].collect()}
+    assert kept == {n: (1, True, 0) for n in names[:10]} | {names[10]: (2, True, 2), names[11]: (2, False, 1)}
+    last = written[-1].where("batch = 2").first()
+    assert spark.read.parquet(last["path"]).count() == 2
+    assert sorted(map(tuple, ingest.store.read("snapshot").collect())) == [(1, names[10]), (2, "more")]
+
+
 def test_csv_files_on_arrival(spark, fresh):
     """Invented files with their columns in different orders."""
     def put(name, text):
