@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.config import DEFAULT
 from tallymart.operators.series import FEED
-from tallymart.plans import deliveries, mart, profile, quality, quarantine, reconcile, reports, requests, revisions, snapshots
+from tallymart.plans import deliveries, forecast, history, mart, nearby, place_names, profile, quality, quarantine, reconcile, reports, requests, revisions, snapshots
 from tallymart.operators.calendar import calendar
 from tallymart.plans.landing import build_landing_rows, clean_series
 from tallymart.sources.delivered import delivered_feeds
@@ -228,6 +228,22 @@ def build_mart_quarantine(spark, folder):
     return quarantine.build_mart_quarantine(_feeds(spark, folder), _store(spark))
 
 
+def build_mart_conformed(spark, folder):
+    """Build the mart after giving every place one spelling in all feeds; return the star view."""
+    return place_names.build_mart_conformed(_feeds(spark, folder), _store(spark)).view()
+
+
+def build_mart_restated(spark, folder):
+    """Build the mart with later corrections carried back to earlier days; return the star view."""
+    return mart.build_mart(_feeds(spark, folder), _store(spark), restate=True).view()
+
+
+def mart_history(spark, folder):
+    """Build every complete delivery in turn and return all versions of the star view's rows."""
+    store = TableStore(spark, _scratch(spark, "history"))
+    return history.record_deliveries(_table(spark, folder, "delivery_lines"), store).versions()
+
+
 def reconcile_fact_totals(spark, folder):
     """After a build, landing, fact and view totals per measure and whether they agree."""
     m = mart.build_mart(_feeds(spark, folder), _store(spark))
@@ -310,6 +326,16 @@ def country_growth(spark, folder):
     return reports.country_growth(reports.country_daily(_view(spark, folder)))
 
 
+def forecast_cases(spark, folder):
+    """Per country and month end: confirmed cases of the next two weeks, as foretold and as they came."""
+    return forecast.forecast_cases(reports.country_daily(_view(spark, folder)))
+
+
+def nearby_cases(spark, folder):
+    """Per place and week: confirmed cases there and within 100 km."""
+    return nearby.nearby_cases(_view(spark, folder))
+
+
 def monthly_country_totals(spark, folder):
     """Per country and month: measure totals through the calendar dimension."""
     m = mart.mart_frames(_feeds(spark, folder))

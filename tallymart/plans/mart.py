@@ -26,7 +26,8 @@ from tallymart.functions.cleaning import clamp_non_negative, normalize_unknown
 from tallymart.functions.dates import date_key
 from tallymart.operators.calendar import calendar
 from tallymart.operators.numbering import sequence_numbers
-from tallymart.operators.series import CONFLICT, FEED, SeriesSet, conflicts, explode_days
+from tallymart.operators.restate import restated_counts
+from tallymart.operators.series import CONFLICT, COUNTS, FEED, SeriesSet, conflicts, explode_days
 from tallymart.plans.landing import clean_series, landing_rows, landing_table_name
 from tallymart.sources import schemas
 from tallymart.sources.feeds import WideFeed
@@ -266,14 +267,16 @@ ALL_TABLES = (*LANDING_TABLES, REGION_TABLE, DATE_TABLE, FACT_TABLE)
 
 def build_mart(feeds: dict[str, WideFeed], store: TableStore, config: MartConfig = DEFAULT, *,
                repair: bool = True, on_conflict: str = "error", view_name: str | None = VIEW_NAME,
-               tables: tuple[str, ...] = ALL_TABLES, also: dict[str, DataFrame] | None = None) -> Mart:
+               tables: tuple[str, ...] = ALL_TABLES, also: dict[str, DataFrame] | None = None,
+               restate: bool = False) -> Mart:
     """Full, repeatable rebuild of the landing, dimension and fact tables.
 
     Every rule the chosen ``tables`` depend on is checked before anything
     is published: two different rows for one place, conflicting repair
     donors, empty feeds, bad or fanned-out region names, NULL measures and
     missing keys.  On success the tables are published in one commit, along with
-    those in ``also``, and the star view is registered as a temporary view.
+    those in ``also``, and the star view is registered as a temporary view.  With ``restate``, later
+    corrections are carried back to earlier days, so daily changes add up to the last count.
     """
     spark = store.spark
     if FACT_TABLE in tables:
@@ -288,6 +291,9 @@ def build_mart(feeds: dict[str, WideFeed], store: TableStore, config: MartConfig
     if dup:
         raise MartValidationError(f"places with two different rows: {[tuple(r) for r in dup]}")
     s = s.with_df(s.df.drop(CONFLICT))
+    if restate:
+        counts = restated_counts(F.col(COUNTS), max(map(len, s.axes.values())))
+        s = s.with_df(materialize(s.df.withColumn(COUNTS, counts), "restated", work))
 
     bounds = date_bounds(s).first()
     if bounds["min_date"] is None:
