@@ -20,8 +20,9 @@ HORIZON = 14
 LEARN_DAYS = 56
 #: An origin has at least this many days of data, its own day included.
 MIN_DAYS = 90
-#: Shares of outcomes below the range and below its upper end.
-RANGE = (0.1, 0.9)
+#: Shares of known outcomes below the range and below its upper end.  It is meant to hold 8 of 10, and is a little wider
+#: than that took in the weeks before, since the course of an outbreak changes in between.
+RANGE = (0.08, 0.92)
 #: Low, middle and high logarithm of outcome over forecast while no outcome is known, in the first weeks of the data.
 UNLEARNT = (-1.0, 0.0, 1.0)
 
