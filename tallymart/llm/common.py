@@ -7,8 +7,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyarrow import fs
 from pyarrow import parquet
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,19 +53,23 @@ def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^(file:)?/+", "file:///", folder))
 
 
-def whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
-    """The rows of each ``block`` together; they follow each other in ``batches``."""
-    number, parts = None, []
+def whole_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[int, pa.Table]]:
+    """Numbered stretches of neighbouring rows, each closed by the row with which its ``text`` reaches ``size`` bytes.
+
+    A task holds one such block in memory.  No two tasks share a number, and the blocks are the same whenever the
+    input gives the same rows in the same order, as files do.
+    """
+    number, held, parts = TaskContext.get().partitionId() << 32, 0, []
     for batch in batches:
-        blocks = batch["block"].to_numpy()
-        for rows in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(blocks)) + 1):
-            if not len(rows):
-                continue
-            if blocks[rows[0]] != number and parts:
+        ends, start = held + np.cumsum(pa.compute.binary_length(batch["text"]).to_numpy(zero_copy_only=False), dtype=np.int64), 0
+        while start < len(batch):
+            stop = int(np.searchsorted(ends, size)) + 1
+            parts.append(batch.slice(start, stop - start))
+            if stop <= len(batch):
                 yield number, pa.Table.from_batches(parts)
-                parts = []
-            number = int(blocks[rows[0]])
-            parts.append(batch.slice(rows[0], len(rows)))
+                number, parts, ends = number + 1, [], ends - ends[stop - 1]
+            start = stop
+        held = int(ends[-1]) if len(ends) else held
     if parts:
         yield number, pa.Table.from_batches(parts)
 
@@ -104,19 +110,6 @@ def as_given(rows: DataFrame, docs: DataFrame) -> DataFrame:
     return rows.drop("row_key").toDF(*docs.columns)
 
 
-def in_blocks(docs: DataFrame, target: int = 32 << 20) -> tuple[DataFrame, int]:
-    """``docs`` with the number of its ``block``, and about how many blocks there are.
-
-    A block is a stretch of neighbouring rows of one input partition with about ``target``
-    bytes of text.  Tasks that work on a block hold it in memory as a whole.  The input
-    must give the same rows in the same order whenever it is read, as files do.
-    """
-    row = docs.agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("text")).alias("bytes")).first()
-    wanted = max(1, target * row["n"] // max(1, row["bytes"] or 1))
-    shift = min(32, wanted.bit_length() - 1)
-    return docs.withColumn("block", F.shiftright(F.monotonically_increasing_id(), shift)), (row["n"] >> shift) + 1
-
-
 #: Bits of a name filter that are put together at once.
 PIECE = 18
 

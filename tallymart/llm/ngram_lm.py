@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.llm.common import BlockFiles, in_blocks, read_table, text_of, whole_blocks
+from tallymart.llm.common import BlockFiles, read_table, text_of, whole_blocks
 from tallymart.llm.toxicity import remainder
 
 #: Classes of contexts by the power of two of their count.
@@ -78,9 +78,9 @@ def _block(docs: pa.Table) -> Block:
     return Block(docs["text"].cast(pa.binary()).to_pylist())
 
 
-def _ask(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+def _ask(batches: Iterator[pa.RecordBatch], size: int, shards: int) -> Iterator[pa.RecordBatch]:
     """Per block, order (1: words, 2: pairs) and shard: the distinct keys and their counts in training documents."""
-    for number, docs in whole_blocks(batches):
+    for number, docs in whole_blocks(batches, size):
         block = _block(docs)
         counted = docs["train"].to_numpy()[block.doc].astype(np.float64)
         for order, keys, place in ((1, block.words, block.word), (2, block.pairs, block.pair)):
@@ -107,9 +107,9 @@ def _answer(group: pa.Table) -> pa.Table:
                                 names=["block", "rank", "shard", "totals", "tokens", "types"])
 
 
-def count(docs: DataFrame, shards: int) -> tuple[BlockFiles, int, int]:
-    """Answers for all blocks of ``docs`` (``block``, ``text``, ``train``), and how many training tokens and types there are."""
-    questions = docs.select("block", "text", "train").mapInArrow(lambda b: _ask(b, shards), "block long, rank int, shard int, keys binary, counts binary")
+def count(docs: DataFrame, size: int, shards: int) -> tuple[BlockFiles, int, int]:
+    """Answers for all blocks of ``size`` bytes of ``docs`` (``text``, ``train``), and how many training tokens and types there are."""
+    questions = docs.select("text", "train").mapInArrow(lambda b: _ask(b, size, shards), "block long, rank int, shard int, keys binary, counts binary")
     answers = BlockFiles(questions.groupBy("shard").applyInArrow(_answer, "block long, rank int, shard int, totals binary, tokens long, types long"), "ngram-counts")
     row = docs.sparkSession.read.schema("tokens long, types long").parquet(answers.folder).agg(F.sum("tokens").alias("tokens"), F.sum("types").alias("types")).first()
     return answers, row["tokens"] or 0, row["types"] or 0
@@ -188,11 +188,12 @@ def score(docs: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens that occur in training),
     ``train_tokens``, ``base_score`` (words alone, each count raised by one) and ``score``.
     """
-    docs, blocks = in_blocks(docs.select("doc_id", "train", text_of().alias("text")), BLOCK_BYTES)
-    answers, tokens, types = count(docs, blocks)
+    docs = docs.select("doc_id", "train", text_of().alias("text"))
+    size = BLOCK_BYTES
+    answers, tokens, types = count(docs, size, (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // size + 1)
 
     def each_block(batches: Iterator[pa.RecordBatch], work) -> Iterator[pa.RecordBatch]:
-        for number, rows in whole_blocks(batches):
+        for number, rows in whole_blocks(batches, size):
             yield from work(rows, answers.read(number)).to_batches()
 
     events = docs.mapInArrow(lambda b: each_block(b, lambda d, a: _events(d, a, tokens)), "code long, n long")
