@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.config import COUNTRY, DEFAULT, PROVINCE, MartConfig
-from tallymart.operators.series import FEED, distinct_rows, series_of
+from tallymart.functions.cleaning import normalize_unknown
+from tallymart.functions.dates import date_key
+from tallymart.operators.series import FEED, SeriesSet, distinct_rows, explode_days, series_of
 from tallymart.plans.landing import clean_series
-from tallymart.plans.mart import Mart, daily_measures, fact_table, region_dimension
+from tallymart.plans.mart import Mart, region_dimension
 from tallymart.sources.feeds import WideFeed
 
 
@@ -48,6 +50,36 @@ def feed_breaches(feeds: dict[str, WideFeed], config: MartConfig = DEFAULT) -> D
     )
 
 
+def row_measures(s: SeriesSet, config: MartConfig = DEFAULT) -> DataFrame:
+    """Per (date, country, province): each feed's summed daily change, of any number of rows.
+
+    A measure sums its own feed's changes, other feeds' rows counting 0 and
+    NULL changes skipped, so it is NULL only when every row of the group is
+    that feed's with a NULL change.  Place rows are hash-partitioned by
+    (country, province) *before* they are exploded: the aggregate (and a
+    later region lookup on the same keys) then needs no exchange of the
+    long rows.
+    """
+    by_place = s.df.withColumn(PROVINCE, normalize_unknown(F.col(PROVINCE), config.unknown_value, config.unknown_label)).repartition(COUNTRY, PROVINCE)
+    long_rows = explode_days(s.with_df(by_place), signed=False, keep_counts=False)
+    return long_rows.groupBy("date", COUNTRY, PROVINCE).agg(
+        *[
+            F.sum(F.when(F.col(FEED) == F.lit(f), F.col("delta")).otherwise(F.lit(0).cast("bigint"))).alias(m)
+            for f, m in config.measures
+        ]
+    )
+
+
+def fact_table(measures: DataFrame, region: DataFrame, config: MartConfig = DEFAULT) -> DataFrame:
+    """Daily fact keyed by sk_region and sk_date (yyyyMMdd of the date)."""
+    keyed = measures.join(region.select("sk_region", COUNTRY, PROVINCE), [COUNTRY, PROVINCE], "left")
+    return keyed.select(
+        F.col("sk_region").cast("bigint").alias("sk_region"),
+        date_key(F.col("date")).alias("sk_date"),
+        *[F.col(m) for _, m in config.measures],
+    )
+
+
 def check_constraints(feeds: dict[str, WideFeed], config: MartConfig = DEFAULT) -> DataFrame:
     """One row per (table_name, rule): violations and ok.
 
@@ -60,7 +92,7 @@ def check_constraints(feeds: dict[str, WideFeed], config: MartConfig = DEFAULT)
         F.count_if(F.col("n") > 1).alias("violations")
     ).select(F.lit("d_region").alias("table_name"), F.lit("fanout").alias("rule"), "violations")
     region = region.drop("fanout")
-    fact = fact_table(daily_measures(s, config), region, config)
+    fact = fact_table(row_measures(s, config), region, config)
     null_measure = None
     for _, m in config.measures:
         null_measure = F.col(m).isNull() if null_measure is None else null_measure | F.col(m).isNull()

@@ -31,3 +31,11 @@ def test_daily_changes_need_no_window(spark):
     m = mart.mart_frames(feeds(spark), CONFIG)
     plan = executed(m.landing)
     assert "Window" not in plan
+
+
+def test_view_joins_regions_before_days_become_rows(spark):
+    m = mart.mart_frames(feeds(spark), CONFIG)
+    plan = executed(m.view())
+    # operators are listed from the last to the first; above the daily rows there is only the calendar
+    above = plan[:plan.index("Generate posexplode")]
+    assert above.count("Join") == 1 and "Aggregate" not in above.split("Join")[0] and "hashpartitioning" not in above
