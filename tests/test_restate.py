@@ -47,3 +47,9 @@ def test_rows_that_differ_only_before_restating_fail(spark, fresh):
     twice = [("A", "Land", 1.0, 1.0, 5, 4, 4, 4), ("A", "Land", 1.0, 1.0, 6, 4, 4, 4)]
     with pytest.raises(MartValidationError):
         build_mart(feeds(spark, confirmed=twice), TableStore(spark, fresh), CONFIG, view_name=None, restate=True)
+
+
+def test_days_are_restated_in_one_pass(spark):
+    df = spark.createDataFrame([([1] * 1000,)], "c array<bigint>").select(restated_counts(F.col("c"), 1000).alias("r"))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert "zip_with" not in plan and df.first()["r"] == [1] * 1000
