@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from tallymart.config import COUNTRY, DEFAULT, LAT, LONG, PROVINCE, MartConfig
 from tallymart.functions.cleaning import normalize_unknown
 from tallymart.operators.repair import donor_pairs, repaired_coordinates, resolve_donors, rule_match
-from tallymart.operators.series import CONFLICT, COUNTS, FEED, SeriesSet, distinct_rows, series_of, unique_locations
+from tallymart.operators.series import CONFLICT, COUNTS, FEED, SeriesSet, series_of, unique_locations
 from tallymart.plans.landing import relabel_key
-from tallymart.plans.mart import VIEW_NAME, build_mart, daily_measures, place_coordinates
+from tallymart.plans.mart import VIEW_NAME, build_mart, place_coordinates, place_days
 from tallymart.sources.delivered import SeriesFeed
 from tallymart.sources.feeds import WideFeed
 from tallymart.sources.store import TableStore, checkpoint_root, materialize
@@ -54,9 +54,9 @@ def judged_places(s: SeriesSet, config: MartConfig = DEFAULT) -> DataFrame:
     }
     reasons = F.array_compact(F.array(*[F.when(when, F.lit(text)) for text, when in of_rows.items()]))
     rows = s.df.select(COUNTRY, PLACE, F.explode_outer(reasons).alias("reason"))
-    empty = reduce(lambda a, b: a | b, [F.col(m).isNull() for _, m in config.measures])
+    empty = F.exists("days", lambda day: reduce(lambda a, b: a | b, [day[m].isNull() for _, m in config.measures]))
     several = place_coordinates(s, config).where("fanout").select(COUNTRY, PROVINCE, F.lit("several coordinate pairs"))
-    missing = daily_measures(s, config).where(empty).select(COUNTRY, PROVINCE, F.lit("a day without any count"))
+    missing = place_days(s, config).where(empty).select(COUNTRY, PROVINCE, F.lit("a day without any count"))
     return rows.union(several).union(missing).groupBy(COUNTRY, PLACE).agg(F.array_sort(F.collect_set("reason")).alias("reasons"))
 
 
@@ -77,9 +77,9 @@ def build_mart_quarantine(feeds: dict[str, WideFeed], store: TableStore, config:
     good = s.df.join(faulty, same, "left_anti").withColumnRenamed(COUNTS, "counts")
     kept = {f: SeriesFeed(f, good.where(F.col(FEED) == f).select(PROVINCE, COUNTRY, LAT, LONG, "counts"), (), axis) for f, axis in s.axes.items()}
     # A given row finds its place by the province that it gets in the mart.
-    given = distinct_rows(series_of(feeds)).df
+    given = series_of(feeds).df
     given = given.select("*", relabel_key(config).alias("_relabelled")).withColumn(PLACE, normalize_unknown(F.col("_relabelled"), config.unknown_value, config.unknown_label))
-    aside = given.join(faulty, same).select(FEED, PROVINCE, COUNTRY, LAT, LONG, COUNTS, "reasons")
+    aside = given.join(faulty, same).select(FEED, PROVINCE, COUNTRY, LAT, LONG, COUNTS, "reasons").dropDuplicates()
     mart = build_mart(kept, store, config, repair=False, view_name=view_name, also={QUARANTINE_TABLE: aside})
     totals = mart.view().groupBy(COUNTRY, PROVINCE).agg(
         *[F.sum(config.measure(f)).alias(f) for f in ("confirmed", "recovered", "deaths")])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from golden import CONFIG, CONFIRMED, DEATHS, RECOVERED, feeds
-from tallymart.plans import mart
+from tallymart.plans import mart, quarantine
 from tallymart.plans.quarantine import QUARANTINE_TABLE, build_mart_quarantine
 from tallymart.sources.store import TableStore
 
@@ -34,3 +34,9 @@ def test_each_fault_sets_its_place_aside(spark, fresh):
     rows = store.read(QUARANTINE_TABLE).collect()
     assert len(rows) == 2 + 2 + 1 + 1 + 3 and all(r["reasons"] for r in rows)
     assert {r["lat"] for r in rows if r["country_region"] == "Syria" and r["feed"] == "recovered"} == {RECOVERED[-1][2]}
+
+
+def test_empty_days_are_found_before_days_become_rows(spark):
+    flagged = quarantine._flagged_rows(feeds(spark), CONFIG)
+    plan = quarantine.judged_places(flagged, CONFIG)._jdf.queryExecution().optimizedPlan().toString()
+    assert "posexplode" not in plan
