@@ -39,3 +39,11 @@ def test_view_joins_regions_before_days_become_rows(spark):
     # operators are listed from the last to the first; above the daily rows there is only the calendar
     above = plan[:plan.index("Generate posexplode")]
     assert above.count("Join") == 1 and "Aggregate" not in above.split("Join")[0] and "hashpartitioning" not in above
+
+
+def test_tasks_grow_with_the_places(spark, monkeypatch):
+    monkeypatch.setattr(mart, "TASK_ROWS", 1)
+    m = mart.mart_frames(feeds(spark), CONFIG)
+    places = sum(f.df.distinct().count() for f in feeds(spark).values())
+    assert places > 8
+    assert m.fact.rdd.getNumPartitions() > 8  # the session's number of shuffle partitions
