@@ -51,7 +51,7 @@ def test_tasks_grow_with_the_places(spark, monkeypatch):
 
 def test_periods_are_summed_by_country_where_days_are_made(spark):
     m = mart.mart_frames(feeds(spark), CONFIG)
-    for totals in (reports.weekly_country_totals,):
+    for totals in (reports.weekly_country_totals, reports.monthly_country_totals):
         found = totals(m.located, m.region, m.dates)
         assert "hashpartitioning(sk_region" not in executed(found)
         assert sorted(found.collect()) == sorted(totals(m.fact, m.region, m.dates).collect())
