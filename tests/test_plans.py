@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from golden import CONFIG, feeds
+from tallymart.entrypoints import PEAK_DAYS
 from tallymart.plans import mart, reports
 
 
@@ -55,3 +56,13 @@ def test_periods_are_summed_by_country_where_days_are_made(spark):
         found = totals(m.located, m.region, m.dates)
         assert "hashpartitioning(sk_region" not in executed(found)
         assert sorted(found.collect()) == sorted(totals(m.fact, m.region, m.dates).collect())
+
+
+def test_peak_days_sort_no_daily_rows(spark):
+    schema = "country_region string, province_state string, date string, confirmed_cases long"
+    rows = [("A", "x", "d1", 3), ("A", "x", "d2", 1), ("A", "x", "d3", 3), ("A", "y", "d1", 0), ("B", "x", "d1", None), ("B", "x", "d2", 2)]
+    spark.createDataFrame(rows, schema).createOrReplaceTempView("star_view")
+    found = spark.sql(PEAK_DAYS)
+    assert sorted(found.collect()) == [("A", "x", "d1", 3), ("A", "x", "d3", 3), ("B", "x", "d2", 2)]
+    plan = executed(found)
+    assert "Window" not in plan and "Sort" not in plan
