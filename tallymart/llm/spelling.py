@@ -152,7 +152,8 @@ def near_words(words: DataFrame) -> DataFrame:
     taken = NameFilter(named, "name", FILTER_BITS)
     asked = named.select("word").mapInArrow(lambda b: _neighbours(b, taken, alphabet), "word string, name long")
     others = named.select("name", F.col("word").alias("other"), F.col("n").alias("other_n"))
-    return asked.join(others, "name").where(F.expr("levenshtein(word, other, 1) = 1")).drop("name")
+    # Spark takes the neighbourhoods to be as small as the words they are made from, and would send them whole to every executor.
+    return asked.join(others.hint("merge"), "name").where(F.expr("levenshtein(word, other, 1) = 1")).drop("name")
 
 
 def follow_forms(forms: DataFrame) -> DataFrame:

@@ -64,3 +64,9 @@ def test_long_runs_and_empty_tables(spark):
     docs = spark.createDataFrame([(long,)] * 30 + [(long[1:],)] * 5, "text string")
     assert {(len(r["word"]), r["n"], r["n_near"], len(r["root"])) for r in spelling.group_variants(docs).collect()} == {(40_000, 30, 1, 40_000), (39_999, 5, 1, 40_000)}
     assert spelling.group_variants(docs.limit(0)).collect() == []
+
+
+def test_neighbourhoods_are_never_broadcast(spark):
+    words = spark.createDataFrame([("letter", 9), ("lettre", 5), ("leter", 5)], "word string, n long")
+    plan = spelling.near_words(words)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
