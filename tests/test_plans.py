@@ -50,6 +50,23 @@ def test_tasks_grow_with_the_places(spark, monkeypatch):
     assert m.fact.rdd.getNumPartitions() > 8  # the session's number of shuffle partitions
 
 
+def test_tasks_are_not_merged_when_places_take_few_bytes(spark, monkeypatch):
+    monkeypatch.setattr(mart, "TASK_ROWS", 1)
+    partitions, threshold = "spark.sql.shuffle.partitions", "spark.sql.autoBroadcastJoinThreshold"
+    before = {name: spark.conf.get(name) for name in (partitions, threshold)}
+    try:
+        spark.conf.set(partitions, "64")
+        spark.conf.set(threshold, "-1")
+        m = mart.mart_frames(feeds(spark), CONFIG)
+        assert 8 < m.fact.rdd.getNumPartitions() < 64
+        # The join with the regions keeps the places where they are.
+        plan = executed(m.fact).split("Initial Plan")[0]
+        assert plan.count("hashpartitioning(country_region") == 2 and plan.count("REPARTITION_BY_NUM") == 1
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_periods_are_summed_by_country_where_days_are_made(spark):
     m = mart.mart_frames(feeds(spark), CONFIG)
     for totals in (reports.weekly_country_totals, reports.monthly_country_totals):
